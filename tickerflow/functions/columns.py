@@ -76,7 +76,8 @@ def offset_text(ts, tz: str) -> Column:
     """The UTC offset of ``tz`` at an instant, as +HH:MM / -HH:MM."""
     local = wallclock(ts, tz)
     utc = wallclock(ts, "UTC")
-    minutes = F.timestampdiff("MINUTE", utc, local)
+    # Both wall-clock values are read in the same zone, so their difference is the offset.
+    minutes = ((F.unix_micros(local.cast("timestamp")) - F.unix_micros(utc.cast("timestamp"))) / 60000000).cast("int")
     sign = F.when(minutes < 0, F.lit("-")).otherwise(F.lit("+"))
     mag = F.abs(minutes)
     return F.concat(sign, F.lpad((mag / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import NEW_YORK
+from tickerflow.functions.columns import NEW_YORK, exchange_time_text
 from tickerflow.operators import quotes as Q
 from tickerflow.operators import ticks as K
 from tickerflow.plans.common import table, valid_ticks
 from tickerflow.sinks.files import write_and_read
 from tickerflow.sources.messages import decode_ticks, decode_valid_ticks, quarantine_messages
+from tickerflow.sources.responses import quote_extract as extract_quotes
 from tickerflow.session import new_work_dir
 
 
@@ -113,3 +114,31 @@ def price_change_counts(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK
 def tick_heavy_hitters(spark: SparkSession, tables_dir: str, phi: float = 0.01) -> DataFrame:
     """Tickers producing at least ``phi`` of all tick traffic."""
     return K.heavy_hitters(valid_ticks(spark, tables_dir), phi)
+
+
+def quote_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current price from every landed quote response that carries one."""
+    return extract_quotes(table(spark, tables_dir, "quote_responses"))
+
+
+def quote_response_ingest(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          tz: str = NEW_YORK) -> DataFrame:
+    """Polled quotes turned into the published tick stream, routed to store, archive and alert topics.
+
+    Rows are written to ``target`` partitioned by topic (a new folder by
+    default) and returned as stored.
+    """
+    universe = table(spark, tables_dir, "tickers").select(F.col("ticker").alias("stock_ticker")).distinct()
+    ticks = extract_quotes(table(spark, tables_dir, "quote_responses")).join(universe, "stock_ticker", "left_semi")
+    changes = K.price_changes(ticks)
+    subs = table(spark, tables_dir, "subscriptions")
+    any_active = subs.where(F.col("is_active") == 1).limit(1).agg((F.count("*") > 0).alias("a")).scalar()
+    topics = F.when(any_active, F.array(F.lit("store"), F.lit("archive"), F.lit("alert"))).otherwise(
+        F.array(F.lit("store"), F.lit("archive")))
+    value = F.to_json(F.named_struct(F.lit("stock_ticker"), F.col("stock_ticker"), F.lit("current_price"),
+                                     F.col("current_price"), F.lit("time"), exchange_time_text("time", tz)))
+    routed = changes.select(F.explode(topics).alias("topic"), "seq", "stock_ticker", "current_price", "time",
+                            value.alias("value"))
+    path = target or new_work_dir(spark, "quote_topics")
+    routed.write.mode("errorifexists").partitionBy("topic").parquet(path)
+    return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)

@@ -1,0 +1,37 @@
+"""Per-ticker state of the streaming price-change filter (runs on Python workers)."""
+
+CHANGE_STATE = "max_time long, last_price double"
+CHANGE_OUTPUT = "seq long, stock_ticker string, current_price double, time_us long"
+
+
+def emit_changes(key, batches, state):
+    """Per ticker and micro-batch: drop ticks older than the newest seen, keep price changes.
+
+    Rows are taken in arrival order (seq). A tick is on time when its time is
+    not before the greatest time seen so far (a later seq breaks equal times).
+    Among on-time ticks, one is emitted when its rounded price differs from the
+    last emitted one. State: greatest time seen and last emitted rounded price.
+    """
+    import numpy as np
+    import pandas as pd
+
+    frames = list(batches)
+    if not frames:
+        return
+    df = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    if state.exists:
+        max_time, last_price = state.get
+    else:
+        max_time, last_price = None, None
+    times = df["time_us"].to_numpy(dtype="int64")
+    start = np.iinfo("int64").min if max_time is None else int(max_time)
+    prior = np.maximum.accumulate(np.concatenate([[start], times]))[:-1]
+    on_time = df[times >= prior]
+    prices = on_time["_r"].to_numpy(dtype="float64")
+    prev = np.concatenate([[np.nan if last_price is None else last_price], prices[:-1]])
+    emit = on_time[(prices != prev) | np.isnan(prev)]
+    new_max = int(max(start, times.max()))
+    new_last = float(prices[-1]) if len(prices) else last_price
+    state.update((new_max, new_last))
+    if len(emit):
+        yield emit[["seq", "stock_ticker", "current_price", "time_us"]]
