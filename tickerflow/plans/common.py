@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.sources.messages import decode_valid_ticks
-from tickerflow.sources.tables import read_table
+from tickerflow.sources.tables import read_table, spread
+
+# Tables whose rows carry JSON text that every job decodes.
+LANDED = {"tick_messages", "quote_responses", "bar_responses", "news_responses"}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in LANDED else df
 
 
 def valid_ticks(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:

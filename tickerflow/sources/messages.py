@@ -29,19 +29,29 @@ def parse_message(value) -> Column:
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    j = parse_message("value")
-    return (messages
-            .withColumn("_j", j)
-            .withColumn("_parsed", F.col("value").isNotNull() & F.col("_j").isNotNull()
-                        & F.col("_j._malformed").isNull())
-            .withColumn("_ticker", F.when(
-                F.col("_parsed") & (F.expr("schema_of_variant(_j.stock_ticker)") == "STRING"),
-                F.expr("variant_get(_j.stock_ticker, '$', 'string')")))
-            .withColumn("_price_raw", F.col("_j.current_price").try_cast("double"))
-            .withColumn("_price", F.when(F.col("_parsed") & finite("_price_raw"), F.col("_price_raw")))
-            .withColumn("_time", F.when(F.col("_parsed") & F.col("_j.time").rlike(TICK_TIME_TEXT),
-                                        F.col("_j.time").try_cast("timestamp")))
-            .withColumn("_size", F.when(F.col("_parsed"), F.col("_j.size").try_cast("bigint"))))
+    """Parse each message once and derive the checked fields.
+
+    The parsed struct and the derived fields each pass through a one-element
+    ``inline``: predicates on them then stay above the parse, instead of
+    being pushed below it with the JSON parse copied into every condition.
+    """
+    keep = [c for c in messages.columns]
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(parse_message("value").alias("_j")))))
+    ok = F.col("value").isNotNull() & F.col("_j").isNotNull() & F.col("_j._malformed").isNull()
+    staged = parsed.select(
+        *keep, ok.alias("_parsed"),
+        F.when(F.expr("schema_of_variant(_j.stock_ticker)") == "STRING",
+               F.expr("variant_get(_j.stock_ticker, '$', 'string')")).alias("_ticker_raw"),
+        F.col("_j.current_price").try_cast("double").alias("_price_raw"),
+        F.when(F.col("_j.time").rlike(TICK_TIME_TEXT), F.col("_j.time").try_cast("timestamp")).alias("_time_raw"),
+        F.col("_j.size").try_cast("bigint").alias("_size_raw"))
+    derived = F.struct(
+        F.col("_parsed").alias("_parsed"),
+        F.when(F.col("_parsed"), F.col("_ticker_raw")).alias("_ticker"),
+        F.when(F.col("_parsed") & finite("_price_raw"), F.col("_price_raw")).alias("_price"),
+        F.when(F.col("_parsed"), F.col("_time_raw")).alias("_time"),
+        F.when(F.col("_parsed"), F.col("_size_raw")).alias("_size"))
+    return staged.select(*keep, F.inline(F.array(derived)))
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
