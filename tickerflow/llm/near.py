@@ -16,19 +16,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.columns import read_documents
 from tickerflow.llm.components import connected_components
+from tickerflow.llm.groups import whole_groups
 from tickerflow.llm.hashing import mix, shingle_sets
 from tickerflow.llm.tokens import chunks
 from tickerflow.session import new_work_dir
 
 SPARE = 3
 GROWTH = 1.5
+PROFILE = 64
 
 
 def size_groups(n: int, percent: int) -> list[tuple[int, int]]:
@@ -66,6 +67,30 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def profile(own: np.ndarray) -> bytes:
+    """How many shingles of a set fall in each of PROFILE bins, at most 255.
+
+    Two profiles never differ by more than the sets do, so a large difference
+    rules a link out without the texts.
+    """
+    return np.minimum(np.bincount((own >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE),
+                      255).astype(np.uint8).tobytes()
+
+
+def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a neighbourhood have another one whose profile is close enough for a link."""
+    hopeful = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if not hopeful[i]:
+            apart = np.abs(profiles - profiles[i]).sum(axis=1)
+            close = apart * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
+            close[i] = False
+            if close.any():
+                hopeful |= close
+                hopeful[i] = True
+    return hopeful
+
+
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets that connect all that are linked directly or through others."""
     sizes = np.array([len(s) for s in sets])
@@ -140,37 +165,58 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
+                     pa.array([profile(s) for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signed).view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_id", "check", "signatures"])
+                    ["doc_id", "n_shingles", "set_id", "check", "profile", "signatures"])
 
-    schema = "doc_id bigint, n_shingles bigint, set_id bigint, check bigint, signatures array<bigint>"
+    schema = ("doc_id bigint, n_shingles bigint, set_id bigint, check bigint, profile binary, "
+              "signatures array<bigint>")
     path = new_work_dir(spark, "shingles")
     docs.select("doc_id", "text").mapInArrow(sketch, schema).write.option("compression", "none").parquet(path)
     sketches = spark.read.schema(schema).parquet(path)
     classes = (sketches.where("n_shingles > 0").groupBy("n_shingles", "set_id", "check")
-               .agg(F.min("doc_id").alias("first_id")))
+               .agg(F.min("doc_id").alias("first_id"), F.first("profile").alias("profile")))
 
     # Every set of a neighbourhood is paired with its pivot only.
     pivot = F.min("set_id").over(Window.partitionBy("signature"))
     near = (sketches.select("set_id", F.explode("signatures").alias("signature"))
-            .select("set_id", pivot.alias("pivot")).where("set_id != pivot").distinct())
-    members = near.union(near.select("pivot", "pivot").distinct()).join(classes, "set_id").select(
-        "pivot", F.col("first_id"), "n_shingles").checkpoint()
+            .select("set_id", pivot.alias("pivot")).where("set_id != pivot").distinct().checkpoint())
+    members = near.union(near.select("pivot", "pivot").distinct()).join(classes, "set_id")
     blocks = members.groupBy("pivot").agg(
         (F.sum("n_shingles") / most_shingles).cast("int").alias("last_block"))
-    other = F.explode(F.sequence(F.lit(0), F.col("last_block"))).alias("other")
     placed = (members.join(blocks, "pivot")
               .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("last_block") + 1).cast("int"))
-              .select("pivot", "first_id", "block", other)
-              .select("pivot", "first_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last_block"))))
+              .select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                      "first_id", "n_shingles", "profile"))
+    region = ["pivot", "i", "j"]
+
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, 3):
+            profiles = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
+            profiles = profiles.reshape(-1, PROFILE).astype(np.int16)
+            sizes = table.column("n_shingles").to_numpy()
+            keep = np.concatenate([may_link(profiles[a:b], sizes[a:b], percent)
+                                   for a, b in zip(starts[:-1], starts[1:])])
+            yield from table.select([*region, "first_id"]).filter(pa.array(keep)).to_batches()
+
+    def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, 3):
+            ids, texts = table.column("first_id").to_numpy(), table.column("text")
+            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+                sets = shingle_sets([t.encode() for t in texts.slice(a, b - a).to_pylist()], words)
+                links = np.array(_links(sets, percent), np.int64).reshape(-1, 2)
+                if len(links):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][links[:, 0]]), pa.array(ids[a:b][links[:, 1]])],
+                                                     ["a", "b"])
+
+    def by_region(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*region).sortWithinPartitions(*region)
+
+    left = by_region(placed).mapInArrow(hopeful, "pivot bigint, i int, j int, first_id bigint").checkpoint()
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-
-    def join_region(pdf: pd.DataFrame) -> pd.DataFrame:
-        sets = shingle_sets([t.encode() for t in pdf["text"]], words)
-        ids = pdf["first_id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in _links(sets, percent)], columns=["a", "b"], dtype="int64")
-
-    links = placed.join(texts, "first_id").groupBy("pivot", "i", "j").applyInPandas(join_region, "a bigint, b bigint")
+    links = by_region(left.join(texts, "first_id").select(*region, "first_id", "text")).mapInArrow(
+        join_regions, "a bigint, b bigint")
     reached = connected_components(links)
     roots = classes.join(reached, classes["first_id"] == reached["node"], "left").select(
         "set_id", "check", F.coalesce("component", "first_id").alias("component"))
