@@ -29,7 +29,7 @@ from tickerflow.session import new_work_dir
 
 SPARE = 3
 GROWTH = 1.5
-PROFILE = 64
+LEAST_BINS, MOST_BINS = 64, 8192
 
 
 def size_groups(n: int, percent: int) -> list[tuple[int, int]]:
@@ -68,15 +68,23 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
 
 
 def profile(own: np.ndarray) -> bytes:
-    """How many shingles of a set fall in each of PROFILE bins, at most 255.
+    """How many shingles of a set fall in each of some bins, at most 255.
 
     Two profiles never differ by more than the sets do, so a large difference
-    rules a link out without the texts.
+    rules a link out without the texts. Bins grow with the set, in powers of two,
+    which keeps unrelated sets apart at every size.
     """
-    return np.minimum(np.bincount((own >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE),
+    bins = min(max(LEAST_BINS, 1 << (len(own) // 12).bit_length()), MOST_BINS)
+    return np.minimum(np.bincount((own >> np.uint64(50)).astype(np.int64) % bins, minlength=bins),
                       255).astype(np.uint8).tobytes()
 
 
+def folded(profiles: list[bytes]) -> np.ndarray:
+    """Profiles brought to the fewest bins among them, one row each."""
+    bins = min(map(len, profiles))
+    return np.stack([np.frombuffer(p, np.uint8).astype(np.int32).reshape(-1, bins).sum(axis=0) for p in profiles])
+
+
 def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of a neighbourhood have another one whose profile is close enough for a link."""
     hopeful = np.zeros(len(sizes), bool)
@@ -193,10 +201,9 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
 
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, 3):
-            profiles = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
-            profiles = profiles.reshape(-1, PROFILE).astype(np.int16)
+            profiles = table.column("profile").to_pylist()
             sizes = table.column("n_shingles").to_numpy()
-            keep = np.concatenate([may_link(profiles[a:b], sizes[a:b], percent)
+            keep = np.concatenate([may_link(folded(profiles[a:b]), sizes[a:b], percent)
                                    for a, b in zip(starts[:-1], starts[1:])])
             yield from table.select([*region, "first_id"]).filter(pa.array(keep)).to_batches()
 
