@@ -18,7 +18,7 @@ from tickerflow.llm.columns import read_documents
 from tickerflow.llm.hashing import word_hashes
 from tickerflow.llm.tokens import chunks
 
-FREQUENT, SHARED = 192, 64
+FREQUENT, SHARED = 95, 32
 SIZE = FREQUENT + SHARED + 1  # the last token stands for places outside the text
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
@@ -139,9 +139,9 @@ def score(docs: DataFrame, frequent: np.ndarray, model: dict[str, np.ndarray]) -
             for a, b in chunks(texts):
                 token, first = tokens(texts[a:b], known)
                 around, logs = windows(token, first), np.zeros(len(token) + 1)
-                for c in range(0, len(token), 8192):
-                    own = token[c:c + 8192]
-                    logs[c:c + len(own)] = forward(net, around[:, c:c + 8192])[1][np.arange(len(own)), own]
+                for c in range(0, len(token), 1024):
+                    own = token[c:c + 1024]
+                    logs[c:c + len(own)] = forward(net, around[:, c:c + 1024])[1][np.arange(len(own)), own]
                 sums = np.append(0, np.cumsum(logs))
                 total, n = sums[first[1:]] - sums[first[:-1]], np.diff(first)
                 yield pa.RecordBatch.from_arrays(

@@ -189,23 +189,36 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
     pivot = F.min("set_id").over(Window.partitionBy("signature"))
     near = (sketches.select("set_id", F.explode("signatures").alias("signature"))
             .select("set_id", pivot.alias("pivot")).where("set_id != pivot").distinct().checkpoint())
-    members = near.union(near.select("pivot", "pivot").distinct()).join(classes, "set_id")
-    blocks = members.groupBy("pivot").agg(
-        (F.sum("n_shingles") / most_shingles).cast("int").alias("last_block"))
-    placed = (members.join(blocks, "pivot")
-              .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("last_block") + 1).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last_block"))))
-              .select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                      "first_id", "n_shingles", "profile"))
-    region = ["pivot", "i", "j"]
+    members = near.union(near.select("pivot", "pivot").distinct()).join(classes, "set_id").select(
+        F.col("pivot").alias("region"), "first_id", "n_shingles", "profile")
+    region = ["region", "i", "j"]
+
+    def by_region(rows: DataFrame) -> DataFrame:
+        """Regions sorted together in a task; large ones as pairs of blocks, so that every two members meet."""
+        blocks = rows.groupBy("region").agg((F.sum("n_shingles") / most_shingles).cast("int").alias("last_block"))
+        return (rows.join(blocks, "region")
+                .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("last_block") + 1).cast("int"))
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last_block"))))
+                .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+                .select(*region, *[c for c in rows.columns if c != "region"]))
+
+    def sorted_regions(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*region).sortWithinPartitions(*region)
 
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, 3):
-            profiles = table.column("profile").to_pylist()
-            sizes = table.column("n_shingles").to_numpy()
-            keep = np.concatenate([may_link(folded(profiles[a:b]), sizes[a:b], percent)
-                                   for a, b in zip(starts[:-1], starts[1:])])
-            yield from table.select([*region, "first_id"]).filter(pa.array(keep)).to_batches()
+            ids, sizes = table.column("first_id").to_numpy(), table.column("n_shingles").to_numpy()
+            low, high = np.minimum.reduceat(sizes, starts[:-1]), np.maximum.reduceat(sizes, starts[:-1])
+            number = np.diff(starts)
+            # Two sets of very different size cannot be linked.
+            open_regions = np.flatnonzero((number > 2) | ((number == 2) & (100 * low >= percent * high)))
+            profiles, pairs = table.column("profile"), [np.empty((0, 2), np.int64)]
+            for a, b in zip(starts[open_regions].tolist(), starts[open_regions + 1].tolist()):
+                own = ids[a:b][may_link(folded(profiles.slice(a, b - a).to_pylist()), sizes[a:b], percent)]
+                if len(own) > 1:
+                    pairs.append(np.stack([np.full(len(own) - 1, own[0]), own[1:]], axis=1))
+            pairs = np.concatenate(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, 3):
@@ -217,13 +230,13 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][links[:, 0]]), pa.array(ids[a:b][links[:, 1]])],
                                                      ["a", "b"])
 
-    def by_region(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*region).sortWithinPartitions(*region)
-
-    left = by_region(placed).mapInArrow(hopeful, "pivot bigint, i int, j int, first_id bigint").checkpoint()
+    # Regions that share a document become one, so that every text is fetched once.
+    hoped = connected_components(sorted_regions(by_region(members)).mapInArrow(hopeful, "a bigint, b bigint"))
+    merged = hoped.union(hoped.select("component", "component").distinct()).toDF("first_id", "region").join(
+        classes.select("first_id", "n_shingles"), "first_id").select("region", "first_id", "n_shingles")
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    links = by_region(left.join(texts, "first_id").select(*region, "first_id", "text")).mapInArrow(
-        join_regions, "a bigint, b bigint")
+    links = sorted_regions(by_region(merged).drop("n_shingles").join(texts, "first_id").select(
+        *region, "first_id", "text")).mapInArrow(join_regions, "a bigint, b bigint")
     reached = connected_components(links)
     roots = classes.join(reached, classes["first_id"] == reached["node"], "left").select(
         "set_id", "check", F.coalesce("component", "first_id").alias("component"))

@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = END_OF_
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, 2_000_000):
                 rows = []
                 for doc_id, ids in zip(doc_ids[a:b], encoder(tokenizer).encode(texts[a:b])):
                     ids += end

@@ -40,7 +40,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, 2_000_000):
                 ids = [x + end for x in encoder(tokenizer).encode(texts[a:b])]
                 sizes = np.array([len(x) // 4 for x in ids], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -58,7 +58,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
 
 
 def with_starts(stored: DataFrame) -> DataFrame:
-    """Adds ``start``, the number of ids in all documents before the row's own.
+    """``start`` of every document, the number of ids in all documents before it; reads no ids.
 
     Sums per file come first, so the running total over the whole table has one
     row per file.
@@ -68,7 +68,8 @@ def with_starts(stored: DataFrame) -> DataFrame:
     files = sizes.select(F.col("part"), F.coalesce(before, F.lit(0)).alias("before"))
     inside = F.sum("n_tokens").over(
         Window.partitionBy("part").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    return stored.join(files, "part").withColumn("start", F.col("before") + F.coalesce(inside, F.lit(0)))
+    return stored.select("doc_id", "part", "n_tokens", (F.coalesce(inside, F.lit(0))).alias("inside")).join(
+        files, "part").select("doc_id", (F.col("before") + F.col("inside")).alias("start"))
 
 
 def token_digests(stored: DataFrame) -> DataFrame:
@@ -79,16 +80,15 @@ def token_digests(stored: DataFrame) -> DataFrame:
             offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
             crc = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(offsets)), pa.array(crc, pa.int64()), batch.column(2)],
-                ["doc_id", "n_tokens", "ids_crc32", "part"])
+                [batch.column(0), pa.array(np.diff(offsets), pa.int64()), pa.array(crc, pa.int64())],
+                ["doc_id", "n_tokens", "ids_crc32"])
 
-    return stored.select("doc_id", "ids", "part").mapInArrow(
-        digest, "doc_id bigint, n_tokens int, ids_crc32 bigint, part int")
+    return stored.select("doc_id", "ids").mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the token table of all documents and describes it as read back from its files."""
     stored = write_tokens(read_documents(spark, tables_dir), new_work_dir(spark, "tokens"),
                           tokenizer_path("word_bpe_49k.json"))
-    return with_starts(token_digests(stored)).select(
-        "doc_id", "start", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_crc32")
+    return token_digests(stored).join(with_starts(stored), "doc_id").select(
+        "doc_id", "start", "n_tokens", "ids_crc32")

@@ -27,7 +27,7 @@ class TextEncoder:
     unusual white space or control characters are encoded as a whole.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 900_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -91,8 +91,8 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def chunks(texts, most_chars: int = 2_000_000):
-    """Ranges of a list of texts that hold about ``most_chars`` characters each."""
+def chunks(texts, most_chars: int = 200_000):
+    """Ranges of a list of texts that hold about ``most_chars`` characters each, few enough for a core's cache."""
     start = size = 0
     for i, t in enumerate(texts):
         size += len(t or "")
