@@ -202,9 +202,6 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
                 .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
                 .select(*region, *[c for c in rows.columns if c != "region"]))
 
-    def sorted_regions(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*region).sortWithinPartitions(*region)
-
     def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, 3):
             ids, sizes = table.column("first_id").to_numpy(), table.column("n_shingles").to_numpy()
@@ -212,16 +209,17 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
             number = np.diff(starts)
             # Two sets of very different size cannot be linked.
             open_regions = np.flatnonzero((number > 2) | ((number == 2) & (100 * low >= percent * high)))
-            profiles, pairs = table.column("profile"), [np.empty((0, 2), np.int64)]
+            profiles, kept = table.column("profile"), [np.empty((0, 2), np.int64)]
             for a, b in zip(starts[open_regions].tolist(), starts[open_regions + 1].tolist()):
                 own = ids[a:b][may_link(folded(profiles.slice(a, b - a).to_pylist()), sizes[a:b], percent)]
                 if len(own) > 1:
-                    pairs.append(np.stack([np.full(len(own) - 1, own[0]), own[1:]], axis=1))
-            pairs = np.concatenate(pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                    members = mix(own.view(np.uint64)).sum(dtype=np.uint64).astype(np.int64)
+                    kept.append(np.stack([np.full(len(own), members), own], axis=1))
+            kept = np.concatenate(kept)
+            yield pa.RecordBatch.from_arrays([pa.array(kept[:, 0]), pa.array(kept[:, 1])], ["region", "first_id"])
 
     def join_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, 3):
+        for table, starts in whole_groups(batches, 1):
             ids, texts = table.column("first_id").to_numpy(), table.column("text")
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
                 sets = shingle_sets([t.encode() for t in texts.slice(a, b - a).to_pylist()], words)
@@ -230,13 +228,12 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][links[:, 0]]), pa.array(ids[a:b][links[:, 1]])],
                                                      ["a", "b"])
 
-    # Regions that share a document become one, so that every text is fetched once.
-    hoped = connected_components(sorted_regions(by_region(members)).mapInArrow(hopeful, "a bigint, b bigint"))
-    merged = hoped.union(hoped.select("component", "component").distinct()).toDF("first_id", "region").join(
-        classes.select("first_id", "n_shingles"), "first_id").select("region", "first_id", "n_shingles")
+    # A region is named by the members that are left, so equal ones are joined once.
+    left = by_region(members).repartition(*region).sortWithinPartitions(*region).mapInArrow(
+        hopeful, "region bigint, first_id bigint").distinct().checkpoint()
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    links = sorted_regions(by_region(merged).drop("n_shingles").join(texts, "first_id").select(
-        *region, "first_id", "text")).mapInArrow(join_regions, "a bigint, b bigint")
+    links = (left.join(texts, "first_id").select("region", "first_id", "text")
+             .repartition("region").sortWithinPartitions("region").mapInArrow(join_regions, "a bigint, b bigint"))
     reached = connected_components(links)
     roots = classes.join(reached, classes["first_id"] == reached["node"], "left").select(
         "set_id", "check", F.coalesce("component", "first_id").alias("component"))
