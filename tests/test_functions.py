@@ -48,3 +48,8 @@ def test_label_parse_takes_last_parentheses(spark):
     name, ticker = parse_label(F.col("label"))
     got = [(r.n, r.t) for r in df.select(name.alias("n"), ticker.alias("t")).collect()]
     assert got == [("Acme (Class A)", "ACM"), ("Plain", "P.B")]
+
+
+def test_thresholds_may_have_any_white_space_around_them(spark):
+    df = spark.createDataFrame([("\t12.5\n",), ("\r 7 ",), ("1 2",)], "p string")
+    assert [r[0] for r in df.select(parse_threshold("p")).collect()] == [12.5, 7.0, None]

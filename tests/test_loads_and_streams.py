@@ -63,8 +63,8 @@ def test_outbox_merge_is_idempotent(spark, scratch):
 def test_append_new_skips_existing_keys(spark, scratch):
     path = f"{scratch}/t"
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    assert append_new(df, path, ["k"]) == 2
-    assert append_new(df.union(spark.createDataFrame([("c", 3)], "k string, v int")), path, ["k"]) == 1
+    assert append_new(df, path, ["k"]).count() == 2
+    assert append_new(df.union(spark.createDataFrame([("c", 3)], "k string, v int")), path, ["k"]).count() == 1
     assert spark.read.parquet(path).count() == 3
 
 
@@ -119,3 +119,10 @@ def test_deactivation_rerun_changes_nothing(spark, job, scratch):
     from tickerflow.operators import alerts as AL
     again = AL.deactivate(once, AL.first_alerts(valid_ticks(spark, folder), AL.alertable(once)))
     assert rows(again) == rows(once)
+
+
+def test_digests_are_stored_and_logged_once(spark, scratch):
+    for _ in range(2):
+        sent = news.news_digest_send(spark, data_dir("sf0.001"), target=f"{scratch}/mail").count()
+        assert spark.read.parquet(f"{scratch}/mail/outbox").count() == sent
+        assert spark.read.parquet(f"{scratch}/mail/audit_log").count() == sent

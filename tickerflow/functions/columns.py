@@ -22,6 +22,11 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text without the white space around it: blanks, tabs and all line breaks."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def finite(c) -> Column:
     """True when a double is neither null, NaN nor infinite."""
     c = col(c)
@@ -34,7 +39,7 @@ def parse_threshold(price_text) -> Column:
     Surrounding white space is removed; '$40', '1,020', 'abc', 'NaN', 'inf' and
     '' are invalid.
     """
-    t = F.trim(col(price_text))
+    t = strip(price_text)
     parsed = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_TEXT) & finite(parsed), parsed)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import parse_threshold, stable_id
+from tickerflow.functions.columns import parse_threshold, stable_id, strip
 
 REQUIRED_FIELDS = ["first_name", "last_name", "email_address", "stock_ticker", "price"]
 REQUEST_FIELDS = ["first_name", "last_name", "email_address", "stock_ticker", "price", "news", "is_active"]
@@ -49,7 +49,7 @@ def quarantine(subs: DataFrame, tickers: DataFrame) -> DataFrame:
     checks = [
         F.when(parse_threshold("price").isNull(), F.lit("bad_threshold")),
         F.when(F.col("_known").isNull(), F.lit("unknown_ticker")),
-        F.when(F.col("email_address").isNull() | (F.trim("email_address") == ""), F.lit("missing_email")),
+        F.when(F.col("email_address").isNull() | (strip("email_address") == ""), F.lit("missing_email")),
     ]
     return (s.select("_id", "stock_ticker", "price", "email_address", F.array_compact(F.array(*checks)).alias("reasons"))
             .where(F.size("reasons") > 0))

@@ -70,7 +70,7 @@ def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_send(spark: SparkSession, tables_dir: str, target: str | None = None, run_time=None) -> DataFrame:
-    """Fired alerts as outbox messages; fired requests are deactivated and each message is logged.
+    """Fired alerts as outbox messages; fired requests are deactivated and each message is logged when it is first stored.
 
     Under ``target`` (a new folder by default) the job writes ``outbox``
     (appending only new message ids), ``subscriptions`` (the deactivated copy)
@@ -82,9 +82,9 @@ def alert_send(spark: SparkSession, tables_dir: str, target: str | None = None,
     subs = table(spark, tables_dir, "subscriptions")
     AL.deactivate(subs, fired).write.mode("overwrite").parquet(child(target, "subscriptions"))
     outbox_rows = messages.select("message_id", "kind", "recipient", "stock_ticker", "subject", "body", "message")
-    append_new(outbox_rows, child(target, "outbox"), ["message_id"])
+    sent = append_new(outbox_rows, child(target, "outbox"), ["message_id"])
     rt = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    events = A.event(messages, rt, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message"))
+    events = A.event(sent, rt, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message"))
     events.withColumn("day", A.log_day()).write.mode("append").partitionBy("day").parquet(child(target, "audit_log"))
     return messages
 

@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import TICK_TIME_TEXT, finite
+from tickerflow.functions.columns import DECIMAL_TEXT, TICK_TIME_TEXT, finite
 
 # The ticker is read as a variant so that a non-string ticker can be told apart
 # from a string one; the other members are read as text and converted below.
 MESSAGE_FIELDS = ("stock_ticker variant, current_price string, time string, size string, "
                   "_malformed string")
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
-                 "allowNonNumericNumbers": "true"}
+                 "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def parse_message(value) -> Column:
@@ -37,12 +37,14 @@ def _decoded(messages: DataFrame) -> DataFrame:
     """
     keep = [c for c in messages.columns]
     parsed = messages.select(*keep, F.inline(F.array(F.struct(parse_message("value").alias("_j")))))
-    ok = F.col("value").isNotNull() & F.col("_j").isNotNull() & F.col("_j._malformed").isNull()
+    # The parser stops at the end of an object and would ignore text after it.
+    ok = F.col("value").rlike(r"\}\s*$") & F.col("_j").isNotNull() & F.col("_j._malformed").isNull()
     staged = parsed.select(
         *keep, ok.alias("_parsed"),
         F.when(F.expr("schema_of_variant(_j.stock_ticker)") == "STRING",
                F.expr("variant_get(_j.stock_ticker, '$', 'string')")).alias("_ticker_raw"),
-        F.col("_j.current_price").try_cast("double").alias("_price_raw"),
+        F.when(F.col("_j.current_price").rlike(DECIMAL_TEXT), F.col("_j.current_price").try_cast("double"))
+        .alias("_price_raw"),
         F.when(F.col("_j.time").rlike(TICK_TIME_TEXT), F.col("_j.time").try_cast("timestamp")).alias("_time_raw"),
         F.col("_j.size").try_cast("bigint").alias("_size_raw"))
     derived = F.struct(

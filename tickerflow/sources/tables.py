@@ -14,14 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table (a Parquet file or folder) with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A Parquet scan splits on row groups, so a small file can leave most cores
-    idle during costly per-row work such as JSON decoding. Large inputs already
-    have more splits than cores and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
