@@ -123,6 +123,6 @@ def test_deactivation_rerun_changes_nothing(spark, job, scratch):
 
 def test_digests_are_stored_and_logged_once(spark, scratch):
     for _ in range(2):
-        sent = news.news_digest_send(spark, data_dir("sf0.001"), target=f"{scratch}/mail").count()
+        sent = news.news_digest_send(spark, data_dir("sf0.01"), target=f"{scratch}/mail").count()
         assert spark.read.parquet(f"{scratch}/mail/outbox").count() == sent
         assert spark.read.parquet(f"{scratch}/mail/audit_log").count() == sent
