@@ -114,6 +114,12 @@ def news_digests(spark: SparkSession, tables_dir: str, run_date: str | None = No
     return N.news_digests(news_subscribers(spark, tables_dir), stored, _default_run_date(stored, run_date))
 
 
+def digest_messages(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Digests rendered as outbox messages, without storing them."""
+    stored = table(spark, tables_dir, "stored_articles")
+    return N.digest_messages(news_subscribers(spark, tables_dir), stored, _default_run_date(stored, run_date))
+
+
 def news_digest_send(spark: SparkSession, tables_dir: str, run_date: str | None = None,
                      target: str | None = None, run_time=None) -> DataFrame:
     """Digests rendered as outbox messages, stored and logged once each.
@@ -122,8 +128,7 @@ def news_digest_send(spark: SparkSession, tables_dir: str, run_date: str | None
     to ``outbox`` and one event for each of them to ``audit_log``.
     """
     target = target or new_work_dir(spark, "news_digest_send")
-    stored = table(spark, tables_dir, "stored_articles")
-    messages = N.digest_messages(news_subscribers(spark, tables_dir), stored, _default_run_date(stored, run_date))
+    messages = digest_messages(spark, tables_dir, run_date)
     sent = append_new(messages, child(target, "outbox"), ["message_id"])
     rt = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
     events = A.event(sent, rt, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message"))
