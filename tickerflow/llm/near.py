@@ -29,7 +29,7 @@ from tickerflow.session import new_work_dir
 
 SPARE = 3
 GROWTH = 1.5
-LEAST_BINS, MOST_BINS = 64, 8192
+LEAST_BINS, MOST_BINS = 512, 65536
 
 
 def size_groups(n: int, percent: int) -> list[tuple[int, int]]:
@@ -68,35 +68,38 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
 
 
 def profile(own: np.ndarray) -> bytes:
-    """How many shingles of a set fall in each of some bins, at most 255.
+    """For some bins, a bit each: whether an odd number of a set's shingles falls in it.
 
-    Two profiles never differ by more than the sets do, so a large difference
-    rules a link out without the texts. Bins grow with the set, in powers of two,
-    which keeps unrelated sets apart at every size.
+    Two profiles never differ in more bits than the sets do in shingles, so a large
+    difference rules a link out without the texts. Bins grow with the set, in powers
+    of two, so that few differences cancel out at any size.
     """
-    bins = min(max(LEAST_BINS, 1 << (len(own) // 12).bit_length()), MOST_BINS)
-    return np.minimum(np.bincount((own >> np.uint64(50)).astype(np.int64) % bins, minlength=bins),
-                      255).astype(np.uint8).tobytes()
+    bins = min(max(LEAST_BINS, 1 << len(own).bit_length()), MOST_BINS)
+    odd = np.bincount((own >> np.uint64(40)).astype(np.int64) % bins, minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def folded(profiles: list[bytes]) -> np.ndarray:
     """Profiles brought to the fewest bins among them, one row each."""
-    bins = min(map(len, profiles))
-    return np.stack([np.frombuffer(p, np.uint8).astype(np.int32).reshape(-1, bins).sum(axis=0) for p in profiles])
-
-
-def may_link(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets of a neighbourhood have another one whose profile is close enough for a link."""
-    hopeful = np.zeros(len(sizes), bool)
-    for i in range(len(sizes)):
-        if not hopeful[i]:
-            apart = np.abs(profiles - profiles[i]).sum(axis=1)
-            close = apart * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
-            close[i] = False
-            if close.any():
-                hopeful |= close
-                hopeful[i] = True
-    return hopeful
+    size = min(map(len, profiles)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, size), axis=0) for p in profiles])
+
+
+def possible_groups(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Groups of two or more sets, such that sets of different groups cannot be linked."""
+    groups, rest = [], np.arange(len(sizes))
+    while len(rest) > 1:
+        group, rest = [rest[:1]], rest[1:]
+        for front in group:
+            for i in front:
+                apart = np.bitwise_count(profiles[rest] ^ profiles[i]).sum(axis=1, dtype=np.int64)
+                close = apart * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)
+                if close.any():
+                    group.append(rest[close])
+                    rest = rest[~close]
+        if len(group) > 1:
+            groups.append(np.concatenate(group))
+    return groups
 
 
 def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -128,8 +131,10 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     def join(rows: np.ndarray) -> None:
         while len(rows) > 1 and (root[rows] != root[rows[0]]).any():
             if len(rows) <= 64:
-                distances(rows[0], rows[1:])
-                rows = rows[1:]
+                first, rows = rows[0], rows[1:]
+                apart = rows[root[rows] != root[first]]
+                if len(apart):
+                    distances(first, apart)
                 continue
             pivots = rows[np.linspace(0, len(rows) - 1, 8).astype(int)]
             away = np.stack([distances(p, rows) for p in pivots])
@@ -211,8 +216,8 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
             open_regions = np.flatnonzero((number > 2) | ((number == 2) & (100 * low >= percent * high)))
             profiles, kept = table.column("profile"), [np.empty((0, 2), np.int64)]
             for a, b in zip(starts[open_regions].tolist(), starts[open_regions + 1].tolist()):
-                own = ids[a:b][may_link(folded(profiles.slice(a, b - a).to_pylist()), sizes[a:b], percent)]
-                if len(own) > 1:
+                for group in possible_groups(folded(profiles.slice(a, b - a).to_pylist()), sizes[a:b], percent):
+                    own = ids[a:b][group]
                     members = mix(own.view(np.uint64)).sum(dtype=np.uint64).astype(np.int64)
                     kept.append(np.stack([np.full(len(own), members), own], axis=1))
             kept = np.concatenate(kept)
