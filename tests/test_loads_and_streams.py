@@ -68,9 +68,10 @@ def test_append_new_skips_existing_keys(spark, scratch):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_tick_store_stream_equals_decode_and_survives_restart(spark):
+@pytest.mark.parametrize("batch_rows", [700, 100_000])
+def test_tick_store_stream_equals_decode_and_survives_restart(spark, batch_rows):
     folder = data_dir(SMALL)
-    assert rows(streams.tick_store_stream(spark, folder)) == rows(quotes.tick_decode(spark, folder))
+    assert rows(streams.tick_store_stream(spark, folder, batch_rows)) == rows(quotes.tick_decode(spark, folder))
 
 
 def test_tick_stream_resume_with_replayed_batch(spark):
@@ -79,21 +80,24 @@ def test_tick_stream_resume_with_replayed_batch(spark):
     assert rows(streams.tick_stream_resume(spark, folder, stop_after=700)) == decoded
 
 
-def test_price_change_stream_equals_in_order_batch(spark):
+@pytest.mark.parametrize("batch_rows", [700, 100_000])
+def test_price_change_stream_equals_in_order_batch(spark, batch_rows):
     folder = data_dir(SMALL)
-    streamed = rows(streams.price_change_stream(spark, folder))
+    streamed = rows(streams.price_change_stream(spark, folder, batch_rows))
     batch = rows(K.in_order_changes(valid_ticks(spark, folder)))
     assert streamed == batch
 
 
-def test_quote_board_stream_equals_batch_board(spark):
+@pytest.mark.parametrize("batch_rows", [1000, 100_000])
+def test_quote_board_stream_equals_batch_board(spark, batch_rows):
     folder = data_dir(SMALL)
-    assert rows(streams.quote_board_stream(spark, folder)) == rows(quotes.quote_board(spark, folder))
+    assert rows(streams.quote_board_stream(spark, folder, batch_rows)) == rows(quotes.quote_board(spark, folder))
 
 
-def test_first_alert_stream_fires_each_request_once_by_arrival(spark):
+@pytest.mark.parametrize("batch_rows", [700, 100_000])
+def test_first_alert_stream_fires_each_request_once_by_arrival(spark, batch_rows):
     folder = data_dir(SMALL)
-    ledger = streams.first_alert_stream(spark, folder).collect()
+    ledger = streams.first_alert_stream(spark, folder, batch_rows).collect()
     ids = [r._id for r in ledger]
     assert len(ids) == len(set(ids))
     from tickerflow.operators import alerts as AL
