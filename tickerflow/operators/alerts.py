@@ -11,6 +11,7 @@ from tickerflow.operators.firsthit import first_hit
 
 FIRST_ALERT_COLUMNS = ["_id", "stock_ticker", "threshold", "seq", "current_price", "time", "first_name",
                        "last_name", "email_address"]
+DAY_BLOCKS = (1, 32)
 
 
 def with_threshold(subs: DataFrame) -> DataFrame:
@@ -31,18 +32,18 @@ def alert_pairs(ticks: DataFrame, requests: DataFrame) -> DataFrame:
                     "email_address"))
 
 
-def first_alerts(ticks: DataFrame, requests: DataFrame, block_unit: str = "hour") -> DataFrame:
+def first_alerts(ticks: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the first tick by (time, seq) at or below its threshold.
 
     Only ticks at or after ``registered_at`` count when it is set.
     """
     events = ticks.select(
-        F.col("stock_ticker").alias("_key"), F.date_trunc(block_unit, "time").alias("_blk"),
-        F.col("time").alias("_t"), F.struct("time", "seq").alias("_o"), F.col("current_price").alias("_v"),
+        F.col("stock_ticker").alias("_key"), F.unix_micros("time").alias("_t"),
+        F.struct("time", "seq").alias("_o"), F.col("current_price").alias("_v"),
         F.struct("seq", "current_price", "time").alias("_p"))
     probes = requests.select(
         "_id", F.col("stock_ticker").alias("_key"), F.col("threshold").alias("_thr"),
-        F.col("registered_at").alias("_start"), F.date_trunc(block_unit, "registered_at").alias("_sblk"))
+        F.unix_micros("registered_at").alias("_start"))
     hits = first_hit(events, probes)
     return (requests.join(hits, "_id")
             .select("_id", "stock_ticker", "threshold", F.col("_hit._p.seq").alias("seq"),
@@ -54,13 +55,13 @@ def backtest(bars_one_per_day: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the first stored day (on or after its UTC registration date) whose low reached it."""
     day_start = local_date("registered_at", "UTC")
     events = (bars_one_per_day.where(F.col("lowest_price").isNotNull()).select(
-        F.col("ticker").alias("_key"), F.trunc("business_day", "month").alias("_blk"),
-        F.col("business_day").alias("_t"), F.col("business_day").alias("_o"), F.col("lowest_price").alias("_v"),
+        F.col("ticker").alias("_key"), F.unix_date("business_day").cast("bigint").alias("_t"),
+        F.col("business_day").alias("_o"), F.col("lowest_price").alias("_v"),
         F.struct("business_day", "lowest_price").alias("_p")))
-    probes = requests.withColumn("_start", day_start).select(
-        "_id", F.col("stock_ticker").alias("_key"), F.col("threshold").alias("_thr"), "_start",
-        F.trunc("_start", "month").alias("_sblk"))
-    hits = first_hit(events, probes)
+    probes = requests.select(
+        "_id", F.col("stock_ticker").alias("_key"), F.col("threshold").alias("_thr"),
+        F.unix_date(day_start).cast("bigint").alias("_start"))
+    hits = first_hit(events, probes, DAY_BLOCKS)
     return (requests.join(hits, "_id", "left")
             .select("_id", "stock_ticker", "threshold", F.col("_hit._p.business_day").alias("hit_day"),
                     F.col("_hit._p.lowest_price").alias("hit_low")))
