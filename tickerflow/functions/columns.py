@@ -77,6 +77,18 @@ def local_date(ts, tz: str) -> Column:
     return F.to_date(wallclock(ts, tz))
 
 
+def instant(wall, tz: str) -> Column:
+    """The instant at which clocks in ``tz`` show the wall-clock time ``wall``."""
+    session_tz = SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(tz), F.lit(session_tz), col(wall).cast("timestamp_ntz")).cast("timestamp")
+
+
+def published_instant(published_at) -> Column:
+    """Instant of a UTC time written ``yyyy-MM-ddTHH:mm:ssZ``; null for any other text."""
+    c = col(published_at)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), c.try_cast("timestamp"))
+
+
 def offset_text(ts, tz: str) -> Column:
     """The UTC offset of ``tz`` at an instant, as +HH:MM / -HH:MM."""
     local = wallclock(ts, tz)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import (fixed2, greeting_name, html_escape, local_date, parse_threshold,
                                           percent_change, stable_id)
+from tickerflow.operators.asof import newest_before
 from tickerflow.operators.firsthit import first_hit
 
 FIRST_ALERT_COLUMNS = ["_id", "stock_ticker", "threshold", "seq", "current_price", "time", "first_name",
@@ -109,6 +110,43 @@ def wait_times(fired: DataFrame, subs: DataFrame) -> DataFrame:
                  F.max("_w").alias("max_wait")))
 
 
+def false_alarms(fired: DataFrame, ticks: DataFrame, max_drop: float = 0.2) -> DataFrame:
+    """Alerts whose price lies more than ``max_drop`` below both the price before and the price after it.
+
+    Only strictly earlier and later ticks are neighbours, so a redelivered copy cannot confirm a bad price.
+    """
+    at = F.unix_micros("time")
+    price = F.struct("current_price").alias("_p")
+    prices = ticks.select(F.col("stock_ticker").alias("_key"), at.alias("_at"), F.col("seq").alias("_o"), price)
+    ahead = prices.withColumn("_at", -F.col("_at")).withColumn("_o", -F.col("_o"))
+    found = newest_before(fired.withColumn("_key", F.col("stock_ticker")).withColumn("_at", at - 1), prices, "_before")
+    found = newest_before(found.withColumn("_at", -at - 1), ahead, "_after")
+    before, after = F.col("_before.current_price"), F.col("_after.current_price")
+    return (found.where((F.col("current_price") < (1 - max_drop) * before)
+                        & (F.col("current_price") < (1 - max_drop) * after))
+            .select("_id", "stock_ticker", "threshold", "seq", "current_price", "time", "email_address",
+                    before.alias("price_before"), after.alias("price_after")))
+
+
+def delivery_audit(published: DataFrame, deliveries: DataFrame, subs: DataFrame) -> DataFrame:
+    """Per request with a published alert: was its mail delivered, repeated, lost, or is it still waiting?"""
+    first = F.struct("alert_offset", F.col("email_address").alias("recipient"), "stock_ticker")
+    alerts = published.groupBy("_id").agg(F.min(first).alias("_f"), F.count("*").alias("messages"),
+                                          F.min("ingested_at").alias("first_alert_at"))
+    is_sent = F.col("status") == "sent"
+    mails = deliveries.where("kind = 'alert'").groupBy(F.col("subscription_id").alias("_id")).agg(
+        F.count("*").alias("attempts"), F.count_if(is_sent).alias("sent"),
+        F.min(F.when(is_sent, F.col("attempted_at"))).alias("first_sent_at"))
+    sent, zero = F.coalesce("sent", F.lit(0).cast("bigint")), F.lit(0).cast("bigint")
+    outcome = (F.when(sent > 1, "repeated").when(sent == 1, "delivered")
+               .when(F.col("is_active") == 0, "lost").otherwise("waiting"))
+    delay = (F.unix_micros("first_sent_at") - F.unix_micros("first_alert_at")) / 1e6
+    return (alerts.join(mails, "_id", "left").join(subs.select("_id", "is_active"), "_id", "left")
+            .select("_id", "_f.recipient", "_f.stock_ticker", "messages", "first_alert_at",
+                    F.coalesce("attempts", zero).alias("attempts"), sent.alias("sent"), "first_sent_at",
+                    outcome.alias("outcome"), delay.alias("delay_seconds")))
+
+
 def alert_messages(fired: DataFrame) -> DataFrame:
     """Outbox messages for fired alerts. The message quotes the threshold, not the traded price."""
     greet = greeting_name("first_name")

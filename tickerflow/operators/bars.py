@@ -40,6 +40,37 @@ def duplicate_bars(ranked: DataFrame) -> DataFrame:
     return loads.rejected(ranked).select("request_id", "pos", "ticker", "business_day", "reason")
 
 
+def revisions(ranked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rejected incoming bars with values other than the kept bar's, and which values those are.
+
+    The kept bar is the stored one, or the incoming one that the load inserts.
+    """
+    kept = (one_per_day(stored).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_kept"))
+            .unionByName(loads.inserted(ranked).select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_kept"))))
+    changes = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_kept.{c}")),
+               F.struct(F.lit(c).alias("field"), F.col(f"_kept.{c}").cast("double").alias("kept"),
+                        F.col(c).cast("double").alias("incoming"))) for c in BAR_VALUES]))
+    return (loads.rejected(ranked).join(kept, BAR_KEY)
+            .select("request_id", "pos", *BAR_KEY, "fetched_at", "reason", changes.alias("changes"))
+            .where(F.size("changes") > 0))
+
+
+def return_correlations(bars: DataFrame, min_days: int = 20) -> DataFrame:
+    """Pearson correlation of the daily returns of each two tickers with ``min_days`` common days or more.
+
+    It is null where one ticker's returns are all equal. Returns meet by day, so the work
+    grows with the days and with the square of the tickers listed on one, as the result does.
+    """
+    r = with_returns(one_per_day(bars)).where("daily_return is not null").select("ticker", "business_day", "daily_return")
+    a = r.select("business_day", F.col("ticker").alias("ticker_a"), F.col("daily_return").alias("_a"))
+    b = r.select("business_day", F.col("ticker").alias("ticker_b"), F.col("daily_return").alias("_b"))
+    varies = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    return (a.join(b, "business_day").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
+            .agg(F.count("*").alias("days"), F.when(varies, F.corr("_a", "_b")).alias("correlation"))
+            .where(F.col("days") >= min_days))
+
+
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add daily_return = close / previous close - 1 per ticker in business_day order."""
     w = Window.partitionBy("ticker").orderBy("business_day")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import greeting_name, html_escape, stable_id
+from tickerflow.functions.columns import greeting_name, html_escape, published_instant, stable_id
 from tickerflow.operators import loads
+from tickerflow.operators.asof import newest_before
 
 ARTICLE_KEY = ["title", "published_at"]
 ARTICLE_ORDER = ["date", "ticker", "fetched_at", "request_id", "pos"]
@@ -115,6 +116,35 @@ def digest_messages(subscribers: DataFrame, stored: DataFrame, run_date) -> Data
                  F.coalesce("email_address", F.lit(""))).alias("message"))
 
 
+def price_reaction(stored: DataFrame, ticks: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Each story with the last price at its publication and the first one ``horizon_seconds`` later or after."""
+    published = F.unix_micros(published_instant("published_at"))
+    stories = (stored.select("ticker", "title", "published_at").distinct()
+               .where(F.col("ticker").isNotNull() & published.isNotNull()))
+    prices = ticks.select(F.col("stock_ticker").alias("_key"), F.unix_micros("time").alias("_at"),
+                          F.col("seq").alias("_o"), F.struct("current_price", "time").alias("_p"))
+    found = newest_before(stories.withColumn("_key", F.col("ticker")).withColumn("_at", published), prices, "_before")
+    found = newest_before(found.withColumn("_at", -(published + horizon_seconds * 1_000_000)),
+                          prices.withColumn("_at", -F.col("_at")), "_after")
+    before, after = F.col("_before.current_price"), F.col("_after.current_price")
+    return found.select("ticker", "title", "published_at", before.alias("price_before"),
+                        F.col("_before.time").alias("time_before"), after.alias("price_after"),
+                        F.col("_after.time").alias("time_after"), (F.try_divide(after, before) - 1).alias("price_move"))
+
+
+def delivery_lag(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Seconds from publication to the first digest that brought an article to a recipient, per run date and ticker."""
+    sent = (deliveries.where("kind = 'digest' and status = 'sent'")
+            .select("run_date", "stock_ticker", "recipient", "attempted_at", F.explode("article_ids").alias("_id"))
+            .groupBy("run_date", "stock_ticker", "recipient", "_id").agg(F.min("attempted_at").alias("_sent")))
+    published = stored.select("_id", F.unix_micros(published_instant("published_at")).alias("_published"))
+    lags = sent.join(published.where("_published is not null"), "_id").withColumn(
+        "_lag", (F.unix_micros("_sent") - F.col("_published")) / 1e6)
+    return lags.groupBy("run_date", "stock_ticker").agg(
+        F.count_distinct("recipient").alias("recipients"), F.count_distinct("_id").alias("articles"),
+        F.min("_lag").alias("min_lag"), F.avg("_lag").alias("avg_lag"), F.max("_lag").alias("max_lag"))
+
+
 def shared_stories(extracted: DataFrame) -> DataFrame:
     """Stories returned under two or more distinct tickers."""
     return (extracted.groupBy(*ARTICLE_KEY)

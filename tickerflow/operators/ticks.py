@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import NEW_YORK, local_date, round_half_up, wallclock
+from tickerflow.functions.columns import NEW_YORK, instant, local_date, round_half_up, wallclock
 
 TICK_COLUMNS = ["seq", "stock_ticker", "current_price", "time"]
 
@@ -70,6 +70,35 @@ def market_hours(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     return ticks.where(weekday & (clock >= "09:30:00.000000") & (clock < "16:00:00.000000")).select(*TICK_COLUMNS)
 
 
+def trading_gaps(ticks: DataFrame, tickers: DataFrame, gap_seconds: int = 15 * 60, tz: str = NEW_YORK) -> DataFrame:
+    """Periods of more than ``gap_seconds`` within trading hours without a tick of a tracked ticker.
+
+    Ticks within a slot of that length cannot be further apart, so each slot is
+    first reduced to its earliest and latest tick, and a busy ticker's day is a few rows.
+    """
+    universe = tickers.select("ticker").distinct()
+    day = local_date("time", tz)
+    quoted = ticks.select(F.col("stock_ticker").alias("ticker"), "time", day.alias("day")).join(universe, "ticker", "left_semi")
+
+    def at(clock: str):
+        return instant(F.concat(F.col("day").cast("string"), F.lit(f" {clock}")), tz)
+
+    weekday = F.dayofweek("day").between(2, 6)
+    slot = F.floor(F.unix_seconds("time") / gap_seconds)
+    seen = (quoted.where(weekday & F.col("time").between(at("09:30:00"), at("16:00:00")))
+            .groupBy("ticker", "day", slot.alias("_slot")).agg(F.min("time").alias("_from"), F.max("time").alias("_to"))
+            .drop("_slot"))
+    first, last = quoted.agg(F.min("day"), F.max("day")).first()
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    borders = (universe.select("ticker", F.explode(days).alias("day")).where(weekday)
+               .select("ticker", "day", F.explode(F.array(at("09:30:00"), at("16:00:00"))).alias("_from"))
+               .withColumn("_to", F.col("_from")))
+    before = F.lag("_to").over(Window.partitionBy("ticker", "day").orderBy("_from", "_to"))
+    gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
+    return (seen.unionByName(borders).select("ticker", "day", before.alias("gap_start"), F.col("_from").alias("gap_end"))
+            .withColumn("gap_seconds", gap).where(F.col("gap_seconds") > gap_seconds))
+
+
 def late_ticks(ticks: DataFrame, block_rows: int = ARRIVAL_BLOCK) -> DataFrame:
     """Ticks that arrived after a tick of the same ticker with a strictly later time.
 

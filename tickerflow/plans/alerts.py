@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.functions.columns import local_date
 from tickerflow.operators import alerts as AL
 from tickerflow.operators import audit as A
 from tickerflow.operators import bars as B
@@ -13,7 +14,8 @@ from tickerflow.operators import ticks as K
 from tickerflow.plans.common import table, valid_ticks
 from tickerflow.schemas import SUBSCRIPTIONS
 from tickerflow.session import new_work_dir
-from tickerflow.sinks.tables import append_new, child, write_once
+from tickerflow.sources.messages import decode_alerts
+from tickerflow.sinks.tables import append_new, child, copy_once, write_once
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +65,17 @@ def alert_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AL.wait_times(first_alerts(spark, tables_dir), table(spark, tables_dir, "subscriptions"))
 
 
+def false_alarms(spark: SparkSession, tables_dir: str, max_drop: float = 0.2) -> DataFrame:
+    """Fired alerts set off by a single price far below the quotes around it."""
+    return AL.false_alarms(first_alerts(spark, tables_dir), valid_ticks(spark, tables_dir), max_drop)
+
+
+def alert_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the mail of each published alert was delivered, repeated or lost."""
+    return AL.delivery_audit(decode_alerts(table(spark, tables_dir, "alert_messages")),
+                             table(spark, tables_dir, "mail_deliveries"), table(spark, tables_dir, "subscriptions"))
+
+
 def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each active request, the first stored day whose low reached its threshold."""
     bars = B.one_per_day(table(spark, tables_dir, "daily_bars"))
@@ -115,6 +128,19 @@ def registration_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.validate_forms(table(spark, tables_dir, "registration_forms"))
 
 
+def registration_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: forms posted and valid, and of the requests registered that day those stored, fired and closed."""
+    forms = registration_validation(spark, tables_dir).select(
+        local_date("submitted_at", "UTC").alias("day"), F.lit(1).alias("posted"), F.col("valid").cast("int").alias("valid"))
+    fired = first_alerts(spark, tables_dir).select("_id", F.lit(1).alias("fired"))
+    requests = (table(spark, tables_dir, "subscriptions").where("registered_at is not null").join(fired, "_id", "left")
+                .select(local_date("registered_at", "UTC").alias("day"), F.lit(1).alias("stored"), "fired",
+                        (F.col("is_active") == 0).cast("int").alias("closed")))
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("posted", "valid", "stored", "fired", "closed")]
+    return forms.unionByName(requests, allowMissingColumns=True).groupBy("day").agg(*counts)
+
+
 def registration_intake(spark: SparkSession, tables_dir: str, subscriptions_table: str | None = None,
                         target: str | None = None, run_time=None) -> DataFrame:
     """Valid forms stored as new active requests; invalid ones quarantined; each stored one logged.
@@ -127,11 +153,11 @@ def registration_intake(spark: SparkSession, tables_dir: str, subscriptions_tabl
     S.invalid_forms(forms).write.mode("overwrite").parquet(child(target, "quarantine"))
     if subscriptions_table is None:
         subscriptions_table = child(target, "subscriptions")
-        table(spark, tables_dir, "subscriptions").write.mode("errorifexists").parquet(subscriptions_table)
+        copy_once(table(spark, tables_dir, "subscriptions"), subscriptions_table)
     requests = S.forms_to_requests(forms)
-    append_new(requests.select(*[c.name for c in SUBSCRIPTIONS.fields]), subscriptions_table, ["_id"])
+    stored = append_new(requests.select(*[c.name for c in SUBSCRIPTIONS.fields]), subscriptions_table, ["_id"])
     rt = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    events = A.event(requests, rt, "INFO", A.REGISTRATION_TOPIC, "stock_ticker",
+    events = A.event(stored, rt, "INFO", A.REGISTRATION_TOPIC, "stock_ticker",
                      A.text("registered ", F.col("email_address"), " for ", F.col("stock_ticker"), " at ",
                             F.col("price")))
     events.withColumn("day", A.log_day()).write.mode("append").partitionBy("day").parquet(child(target, "audit_log"))

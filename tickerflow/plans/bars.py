@@ -14,7 +14,7 @@ from tickerflow.operators import loads
 from tickerflow.operators.loads import assign_increasing_ids
 from tickerflow.plans.common import table
 from tickerflow.plans.quotes import _unique_message_ticks
-from tickerflow.session import new_work_dir
+from tickerflow.session import new_work_dir, work_root
 from tickerflow.sinks.tables import append_new, child, read_or_empty
 from tickerflow.schemas import DAILY_BARS
 from tickerflow.sources import responses as R
@@ -49,43 +49,47 @@ def _run_day(col="fetched_at", tz: str = NEW_YORK):
     return local_date(col, tz)
 
 
+def _counts(spark: SparkSession, tables_dir: str, ranked: DataFrame, tz: str) -> DataFrame:
+    """Counts per run day; ``ranked`` says which incoming bars the load inserts."""
+    inserts = F.col("_first") & ~F.col("_stored")
+    landed = (R.bars_received(table(spark, tables_dir, "bar_responses")).groupBy(_run_day(tz=tz).alias("run_day"))
+              .agg(F.count("*").alias("requests"), F.sum("received").cast("bigint").alias("received")))
+    loaded = ranked.groupBy(_run_day(tz=tz).alias("run_day")).agg(
+        F.count_if(inserts).alias("inserted"), F.count_if(~inserts).alias("rejected"))
+    zero = F.lit(0).cast("bigint")
+    return landed.join(loaded, "run_day", "left").select(
+        "run_day", "requests", "received", F.coalesce("inserted", zero).alias("inserted"),
+        F.coalesce("rejected", zero).alias("rejected"))
+
+
 def bar_load_counts(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK) -> DataFrame:
     """Per nightly run: bars requested, received, inserted and rejected."""
-    responses = table(spark, tables_dir, "bar_responses")
-    run_of = responses.select("request_id", _run_day(tz=tz).alias("run_day"))
-    requests = responses.groupBy(_run_day(tz=tz).alias("run_day")).agg(F.count("*").alias("requests"))
-    extracted = bar_extract(spark, tables_dir, tz)
-    received = extracted.groupBy(_run_day(tz=tz).alias("run_day")).agg(F.count("*").alias("received"))
-    ranked = _ranked(spark, tables_dir, tz)
-    ins = B.new_bars(ranked).join(run_of, "request_id").groupBy("run_day").agg(F.count("*").alias("inserted"))
-    rej = B.duplicate_bars(ranked).join(run_of, "request_id").groupBy("run_day").agg(F.count("*").alias("rejected"))
-    out = requests
-    for part in (received, ins, rej):
-        out = out.join(part, "run_day", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select("run_day", "requests", F.coalesce("received", zero).alias("received"),
-                      F.coalesce("inserted", zero).alias("inserted"), F.coalesce("rejected", zero).alias("rejected"))
+    return _counts(spark, tables_dir, _ranked(spark, tables_dir, tz), tz)
+
 
+def load_events(spark: SparkSession, tables_dir: str, run_time, tz: str = NEW_YORK, ranked: DataFrame | None = None,
+                per_ticker: bool = False) -> DataFrame:
+    """Audit events of a bar load: results, empty requests, rejects and run counts.
 
-def load_events(spark: SparkSession, tables_dir: str, run_time, tz: str = NEW_YORK) -> DataFrame:
-    """Audit events of a bar load: results per request, empty requests, rejects and run counts."""
+    ``ranked`` holds the incoming bars as the load ranked them; without it they are ranked
+    against the stored bars. Results are reported per request, or once ``per_ticker``.
+    """
     rt = F.lit(run_time).cast("timestamp")
-    extracted = bar_extract(spark, tables_dir, tz)
-    with_results = extracted.groupBy("request_id", "ticker").agg(F.max("business_day").alias("_day"),
-                                                                F.count("*").alias("_n"))
+    ranked = _ranked(spark, tables_dir, tz) if ranked is None else ranked
+    grain = ["ticker"] if per_ticker else ["request_id", "ticker"]
+    with_results = bar_extract(spark, tables_dir, tz).groupBy(*grain).agg(
+        F.max("business_day").alias("_day"), F.count("*").alias("_n"))
     empty = bar_requests_without_results(spark, tables_dir)
-    dups = duplicate_bars(spark, tables_dir, tz)
-    counts = bar_load_counts(spark, tables_dir, tz)
     return A.union_events(
         A.event(with_results, rt, "INFO", A.BARS_TOPIC, "ticker",
                 A.text("loaded ", F.col("_n"), " bars for ", F.col("ticker"), " up to ", F.col("_day"))),
         A.event(empty, rt, "WARNING", A.BARS_TOPIC, "ticker",
                 A.text("no bars for ", F.col("ticker"), " from ", F.col("date_from"), " to ", F.col("date_to"),
                        " (", F.col("cause"), ")")),
-        A.event(dups, rt, "WARNING", A.BARS_TOPIC, "ticker",
+        A.event(B.duplicate_bars(ranked), rt, "WARNING", A.BARS_TOPIC, "ticker",
                 A.text("bar for ", F.col("ticker"), " on ", F.col("business_day"), " not inserted (",
                        F.col("reason"), ")")),
-        A.event(counts, rt, "INFO", A.BARS_TOPIC, None,
+        A.event(_counts(spark, tables_dir, ranked, tz), rt, "INFO", A.BARS_TOPIC, None,
                 A.text("run ", F.col("run_day"), ": inserted ", F.col("inserted"), " bars")))
 
 
@@ -97,7 +101,7 @@ def daily_bar_load(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK, bar
     are first copied to a new folder under the work root, so that a trial run
     leaves the stored input untouched. Audit events are appended to
     ``log_table`` (next to the bars by default), partitioned by day. Returns
-    the appended bars; a second run appends nothing.
+    the appended bars; a second run appends nothing and logs that.
     """
     if bars_table is None:
         bars_table = child(new_work_dir(spark, "daily_bar_load"), "daily_bars")
@@ -105,16 +109,25 @@ def daily_bar_load(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK, bar
     log_table = log_table or child(bars_table.rstrip("/") + "_log", "audit_log")
     current = read_or_empty(spark, bars_table, DAILY_BARS)
     incoming = B.incoming_bars(bar_extract(spark, tables_dir, tz), table(spark, tables_dir, "tickers"))
-    winners = loads.inserted(B.rank_bars(incoming, current))
+    work_root(spark)
+    ranked = B.rank_bars(incoming, current).checkpoint(eager=True)
     top = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    with_ids = assign_increasing_ids(winners, B.FETCH_ORDER, top)
-    append_new(with_ids.select(*[c.name for c in DAILY_BARS.fields]), bars_table, B.BAR_KEY)
-    events = load_events(spark, tables_dir, run_time if run_time is not None else F.current_timestamp(), tz)
-    events.withColumn("day", A.log_day()).write.mode("append").partitionBy("day").parquet(log_table)
-    stored_now = spark.read.schema(DAILY_BARS).parquet(bars_table)
-    return stored_now.where(F.col("id") > F.lit(top)).select(
-        "id", "ticker", "business_day", "volume", "volume_weighted", "open_price", "close_price",
-        "highest_price", "lowest_price", "transactions_number")
+    with_ids = assign_increasing_ids(loads.inserted(ranked), B.FETCH_ORDER, top)
+    loaded = append_new(with_ids.select(*[c.name for c in DAILY_BARS.fields]), bars_table, B.BAR_KEY)
+    rt = run_time if run_time is not None else F.current_timestamp()
+    A.store(load_events(spark, tables_dir, rt, tz, ranked, per_ticker=True), log_table)
+    return loaded.select("id", "ticker", "business_day", "volume", "volume_weighted", "open_price", "close_price",
+                         "highest_price", "lowest_price", "transactions_number")
+
+
+def bar_revisions(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK) -> DataFrame:
+    """Incoming bars that differ from the bar kept for their ticker and day, with the changed fields."""
+    return B.revisions(_ranked(spark, tables_dir, tz), table(spark, tables_dir, "daily_bars"))
+
+
+def return_correlations(spark: SparkSession, tables_dir: str, min_days: int = 20) -> DataFrame:
+    """How closely the daily returns of each two tickers move together."""
+    return B.return_correlations(table(spark, tables_dir, "daily_bars"), min_days)
 
 
 def last_closes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tickerflow.operators import audit as A
 from tickerflow.operators import loads
 from tickerflow.operators import news as N
-from tickerflow.plans.common import table
+from tickerflow.plans.common import table, valid_ticks
 from tickerflow.schemas import STORED_ARTICLES
-from tickerflow.session import new_work_dir
-from tickerflow.sinks.tables import append_new, child, read_or_empty
+from tickerflow.session import new_work_dir, work_root
+from tickerflow.sinks.tables import append_new, child, copy_once, read_or_empty
 from tickerflow.sources import responses as R
 
 
@@ -35,28 +35,35 @@ def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.duplicate_articles(_ranked(spark, tables_dir))
 
 
+def _counts(spark: SparkSession, tables_dir: str, ranked: DataFrame) -> DataFrame:
+    """Counts per run date and requested ticker; ``ranked`` says which articles the load inserts."""
+    key = ["run_date", "ticker"]
+    requests = table(spark, tables_dir, "news_responses").groupBy(*key).agg(F.count("*").alias("requests"))
+    fetched = (article_extract(spark, tables_dir).groupBy(F.col("date").alias("run_date"), "ticker")
+               .agg(F.count("*").alias("fetched")))
+    inserted = (N.new_articles(ranked).groupBy(F.col("date").alias("run_date"), "ticker")
+                .agg(F.count("*").alias("inserted")))
+    zero = F.lit(0).cast("bigint")
+    return requests.join(fetched, key, "left").join(inserted, key, "left").select(
+        *key, "requests", F.coalesce("fetched", zero).alias("fetched"), F.coalesce("inserted", zero).alias("inserted"))
+
+
 def article_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (run_date, ticker): requests, fetched articles and inserted articles."""
-    responses = table(spark, tables_dir, "news_responses")
-    requests = responses.groupBy("run_date", "ticker").agg(F.count("*").alias("requests"))
-    req_of = responses.select("request_id", "run_date", F.col("ticker").alias("_rt"))
-    fetched = (article_extract(spark, tables_dir).join(req_of, "request_id")
-               .groupBy("run_date", F.col("_rt").alias("ticker")).agg(F.count("*").alias("fetched")))
-    inserted = (N.new_articles(_ranked(spark, tables_dir)).select("request_id").join(req_of, "request_id")
-                .groupBy("run_date", F.col("_rt").alias("ticker")).agg(F.count("*").alias("inserted")))
-    zero = F.lit(0).cast("bigint")
-    return (requests.join(fetched, ["run_date", "ticker"], "left").join(inserted, ["run_date", "ticker"], "left")
-            .select("run_date", "ticker", "requests", F.coalesce("fetched", zero).alias("fetched"),
-                    F.coalesce("inserted", zero).alias("inserted")))
+    return _counts(spark, tables_dir, _ranked(spark, tables_dir))
+
 
+def load_events(spark: SparkSession, tables_dir: str, run_time, ranked: DataFrame | None = None) -> DataFrame:
+    """Audit events of a news load: rejected articles and per-ticker counts.
 
-def load_events(spark: SparkSession, tables_dir: str, run_time) -> DataFrame:
-    """Audit events of a news load: rejected articles and per-ticker counts."""
-    rt = F.lit(run_time).cast("timestamp") if not isinstance(run_time, F.Column) else run_time
-    dups = duplicate_articles(spark, tables_dir)
-    counts = article_load_counts(spark, tables_dir)
+    ``ranked`` holds the fetched articles as the load ranked them; without it they are
+    ranked against the stored articles.
+    """
+    rt = F.lit(run_time).cast("timestamp")
+    ranked = _ranked(spark, tables_dir) if ranked is None else ranked
+    counts = _counts(spark, tables_dir, ranked)
     return A.union_events(
-        A.event(dups, rt, "WARNING", A.NEWS_TOPIC, "ticker",
+        A.event(N.duplicate_articles(ranked), rt, "WARNING", A.NEWS_TOPIC, "ticker",
                 A.text("article '", F.col("title"), "' published ", F.col("published_at"), " for ",
                        F.col("ticker"), " not inserted (", F.col("reason"), ")")),
         A.event(counts.where(F.col("inserted") > 0), rt, "INFO", A.NEWS_TOPIC, "ticker",
@@ -73,21 +80,59 @@ def news_article_load(spark: SparkSession, tables_dir: str, store: str | None =
 
     ``store`` is the article table (partitioned by date). Without one, the
     stored articles are copied to a new folder under the work root first.
-    Returns the appended articles; a second run appends nothing.
+    Returns the appended articles; a second run appends nothing and logs that.
     """
     if store is None:
         store = child(new_work_dir(spark, "news_article_load"), "articles")
         table(spark, tables_dir, "stored_articles").write.mode("errorifexists").partitionBy("date").parquet(store)
     log_table = log_table or child(store.rstrip("/") + "_log", "audit_log")
-    current = read_or_empty(spark, store, STORED_ARTICLES)
-    fresh = N.new_articles(_ranked(spark, tables_dir, current)).withColumn("_id", N.article_id())
-    rows = fresh.select(*[c.name for c in STORED_ARTICLES.fields])
-    append_new(rows, store, N.ARTICLE_KEY, partition_by=["date"])
-    events = load_events(spark, tables_dir, run_time if run_time is not None else F.current_timestamp())
-    events.withColumn("day", A.log_day()).write.mode("append").partitionBy("day").parquet(log_table)
-    stored_now = spark.read.schema(STORED_ARTICLES).parquet(store)
-    return stored_now.join(rows.select("_id"), "_id", "left_semi").select(
-        "_id", "date", "ticker", "published_at", "title", "publisher", "author", "article")
+    work_root(spark)
+    ranked = _ranked(spark, tables_dir, read_or_empty(spark, store, STORED_ARTICLES)).checkpoint(eager=True)
+    rows = N.new_articles(ranked).withColumn("_id", N.article_id()).select(*[c.name for c in STORED_ARTICLES.fields])
+    loaded = append_new(rows, store, N.ARTICLE_KEY, partition_by=["date"])
+    A.store(load_events(spark, tables_dir, run_time if run_time is not None else F.current_timestamp(), ranked),
+            log_table)
+    return loaded.select("_id", "date", "ticker", "published_at", "title", "publisher", "author", "article")
+
+
+def daily_news_run(spark: SparkSession, tables_dir: str, run_date: str | None = None, target: str | None = None,
+                   run_time=None) -> DataFrame:
+    """Load the fetched articles, then mail every subscriber a digest from the updated store.
+
+    Under ``target`` (a new folder by default) lie the article store ``articles``, first
+    filled from the stored articles, the ``outbox`` and the ``audit_log``. A second run
+    on the same target adds no article and no mail. The run date is the newest one by default.
+    """
+    target = target or new_work_dir(spark, "daily_news_run")
+    store, log_table = child(target, "articles"), child(target, "audit_log")
+    copy_once(table(spark, tables_dir, "stored_articles"), store, ["date"])
+    loaded = news_article_load(spark, tables_dir, store, log_table, run_time)
+    stored = spark.read.schema(STORED_ARTICLES).parquet(store)
+    run_date = _default_run_date(stored, run_date)
+    added = (loaded.where(F.col("date") == F.lit(run_date)).groupBy(F.col("ticker").alias("stock_ticker"))
+             .agg(F.count("*").alias("added_count")))
+    messages = N.digest_messages(news_subscribers(spark, tables_dir), stored, run_date)
+    _send(messages, target, run_time)
+    return messages.join(added, "stock_ticker", "left").select(
+        "first_name", "recipient", "stock_ticker", "greeting_name", "article_count",
+        F.coalesce("added_count", F.lit(0).cast("bigint")).alias("added_count"), "subject", "body")
+
+
+def news_price_reaction(spark: SparkSession, tables_dir: str, horizon_seconds: int = 3600) -> DataFrame:
+    """How each ticker's price moved from a story's publication to the first quote after the horizon."""
+    return N.price_reaction(table(spark, tables_dir, "stored_articles"), valid_ticks(spark, tables_dir), horizon_seconds)
+
+
+def digest_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and ticker, how long after publication the digests carried the articles."""
+    return N.delivery_lag(table(spark, tables_dir, "mail_deliveries"), table(spark, tables_dir, "stored_articles"))
+
+
+def _send(messages: DataFrame, target: str, run_time) -> None:
+    """Append messages with new ids to the outbox, and one event for each of them to the log."""
+    sent = append_new(messages, child(target, "outbox"), ["message_id"])
+    rt = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
+    A.store(A.event(sent, rt, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message")), child(target, "audit_log"))
 
 
 def _default_run_date(stored: DataFrame, run_date):
@@ -129,10 +174,7 @@ def news_digest_send(spark: SparkSession, tables_dir: str, run_date: str | None
     """
     target = target or new_work_dir(spark, "news_digest_send")
     messages = digest_messages(spark, tables_dir, run_date)
-    sent = append_new(messages, child(target, "outbox"), ["message_id"])
-    rt = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    events = A.event(sent, rt, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message"))
-    events.withColumn("day", A.log_day()).write.mode("append").partitionBy("day").parquet(child(target, "audit_log"))
+    _send(messages, target, run_time)
     return messages
 
 

@@ -67,6 +67,11 @@ def market_hours_ticks(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK)
     return K.market_hours(valid_ticks(spark, tables_dir), tz)
 
 
+def tick_gap_report(spark: SparkSession, tables_dir: str, gap_seconds: int = 15 * 60, tz: str = NEW_YORK) -> DataFrame:
+    """Periods within trading hours in which a tracked ticker received no valid tick for too long."""
+    return K.trading_gaps(valid_ticks(spark, tables_dir), table(spark, tables_dir, "tickers"), gap_seconds, tz)
+
+
 def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tick messages delivered more than once, grouped by their exact text."""
     return K.duplicate_messages(valid_ticks(spark, tables_dir, keep_value=True))

@@ -41,6 +41,12 @@ REGISTRATION_FORMS = _struct(("submission_id", S), ("submitted_at", TS),
 
 AUDIT_LOGS = _struct(("timestamp", TS), ("level", S), ("topic", S), ("message", S))
 
+ALERT_MESSAGES = _struct(("alert_offset", L), ("ingested_at", TS), ("key", S), ("value", S))
+
+MAIL_DELIVERIES = _struct(("delivery_id", L), ("attempted_at", TS), ("kind", S), ("recipient", S),
+                          ("stock_ticker", S), ("subscription_id", S), ("run_date", S),
+                          ("article_ids", T.ArrayType(S)), ("status", S))
+
 # Decoded ticks, as the tick table stores them.
 TICKS = _struct(("seq", L), ("ingested_at", TS), ("stock_ticker", S), ("current_price", D),
                 ("time", TS), ("size", L))
@@ -56,4 +62,6 @@ TABLES = {
     "subscriptions": SUBSCRIPTIONS,
     "registration_forms": REGISTRATION_FORMS,
     "audit_logs": AUDIT_LOGS,
+    "alert_messages": ALERT_MESSAGES,
+    "mail_deliveries": MAIL_DELIVERIES,
 }

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import DECIMAL_TEXT, TICK_TIME_TEXT, finite
+from tickerflow.functions.columns import DECIMAL_TEXT, TICK_TIME_TEXT, finite, parse_threshold
 
 # The ticker is read as a variant so that a non-string ticker can be told apart
 # from a string one; the other members are read as text and converted below.
@@ -64,6 +64,25 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
         F.col("_time").alias("time"), F.col("_size").alias("size"))
 
 
+ALERT_FIELDS = ("_id string, first_name string, last_name string, email_address string, stock_ticker string, "
+                "price string, _malformed string")
+
+
+def decode_alerts(messages: DataFrame) -> DataFrame:
+    """Published alert messages that can be mailed: the fired request with its threshold, address and ticker.
+
+    Empty, truncated and incomplete messages give no row. A request that was published
+    more than once gives a row for every message.
+    """
+    parsed = messages.select("alert_offset", "ingested_at", "value", F.inline(F.array(F.struct(
+        F.from_json("value", ALERT_FIELDS, _JSON_OPTIONS).alias("_j")))))
+    whole = F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$") & F.col("_j._malformed").isNull()
+    return (parsed.where(whole).select("alert_offset", "ingested_at", "_j.*")
+            .withColumn("threshold", parse_threshold("price"))
+            .where("_id is not null and email_address is not null and stock_ticker is not null "
+                   "and threshold is not null").drop("price", "_malformed"))
+
+
 def quarantine_reason() -> Column:
     """First failing check of a decoded message (needs the private columns of ``_decoded``)."""
     return (F.when(~F.col("_parsed"), F.lit("unparsable"))

@@ -27,6 +27,11 @@ def _parse(body: str, schema: str) -> Column:
     return F.from_json(F.col(body), schema, _OPTIONS)
 
 
+def _parsed(responses: DataFrame, schema: str) -> DataFrame:
+    """``responses`` with the parsed body ``_j``; ``inline`` keeps the parse from being copied into filters."""
+    return responses.select("*", F.inline(F.array(F.struct(_parse("body", schema).alias("_j")))))
+
+
 def _is_object(parsed: Column, body: str) -> Column:
     return F.col(body).isNotNull() & parsed.isNotNull() & parsed["_malformed"].isNull()
 
@@ -36,9 +41,7 @@ def quote_extract(responses: DataFrame) -> DataFrame:
 
     stock_ticker is the requested symbol, time the fetch time, seq the response id.
     """
-    j = _parse("body", QUOTE_BODY)
-    price = j["financialData"]["currentPrice"]["raw"]
-    return (responses.withColumn("_j", j)
+    return (_parsed(responses, QUOTE_BODY)
             .where(_is_object(F.col("_j"), "body") & finite(F.col("_j.financialData.currentPrice.raw")))
             .select(F.col("response_id").alias("seq"), F.col("ticker").alias("stock_ticker"),
                     F.col("_j.financialData.currentPrice.raw").alias("current_price"),
@@ -46,8 +49,7 @@ def quote_extract(responses: DataFrame) -> DataFrame:
 
 
 def _bar_parse(responses: DataFrame) -> DataFrame:
-    return (responses.withColumn("_j", _parse("body", BAR_BODY))
-            .withColumn("_ok", _is_object(F.col("_j"), "body")))
+    return _parsed(responses, BAR_BODY).withColumn("_ok", _is_object(F.col("_j"), "body"))
 
 
 def bar_extract(responses: DataFrame, tz: str = NEW_YORK) -> DataFrame:
@@ -63,6 +65,13 @@ def bar_extract(responses: DataFrame, tz: str = NEW_YORK) -> DataFrame:
         F.col("b.n").alias("transactions_number"))
 
 
+def bars_received(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``received``, the number of bars in each body."""
+    return _bar_parse(responses).select(
+        *responses.columns, F.when(F.col("_ok") & F.col("_j.results").isNotNull(), F.size("_j.results"))
+        .otherwise(F.lit(0)).alias("received"))
+
+
 def bar_requests_without_results(responses: DataFrame) -> DataFrame:
     """Requests that produced no bars, with the cause: unparsable, no_results or empty."""
     r = _bar_parse(responses)
@@ -76,8 +85,7 @@ def bar_requests_without_results(responses: DataFrame) -> DataFrame:
 
 def article_extract(responses: DataFrame) -> DataFrame:
     """One article per element of ``results``, tagged with the requested ticker and run date."""
-    j = _parse("body", NEWS_BODY)
-    r = responses.withColumn("_j", j).where(_is_object(F.col("_j"), "body"))
+    r = _parsed(responses, NEWS_BODY).where(_is_object(F.col("_j"), "body"))
     exploded = r.select("request_id", "fetched_at", "run_date", "ticker",
                         F.posexplode("_j.results").alias("pos", "a"))
     return exploded.select(
