@@ -9,7 +9,9 @@ from tests.conftest import data_dir
 from tickerflow.operators import ticks as K
 from tickerflow.plans import alerts, bars, news, operations, quotes, streams
 from tickerflow.plans.common import table, valid_ticks
+from tickerflow.schemas import ALERT_MESSAGES
 from tickerflow.sinks.tables import append_new
+from tickerflow.sources.messages import decode_alerts
 
 SMALL = "sf0.001"
 
@@ -130,3 +132,54 @@ def test_digests_are_stored_and_logged_once(spark, scratch):
         sent = news.news_digest_send(spark, data_dir("sf0.01"), target=f"{scratch}/mail").count()
         assert spark.read.parquet(f"{scratch}/mail/outbox").count() == sent
         assert spark.read.parquet(f"{scratch}/mail/audit_log").count() == sent
+
+
+def test_second_load_logs_that_nothing_was_inserted(spark, scratch):
+    folder = data_dir(SMALL)
+    stored = f"{scratch}/daily_bars"
+    table(spark, folder, "daily_bars").write.parquet(stored)
+    for run, log in enumerate((f"{scratch}/first", f"{scratch}/second")):
+        loaded = bars.daily_bar_load(spark, folder, bars_table=stored, log_table=log).count()
+        counts = spark.read.parquet(log).where("ticker is null").select(
+            F.regexp_extract("message", r"inserted (\d+) bars", 1).cast("int").alias("n"))
+        assert counts.agg(F.sum("n")).first()[0] == loaded
+        assert (loaded > 0) == (run == 0)
+
+
+def test_audit_events_are_stored(spark, scratch):
+    events = operations.audit_events(spark, data_dir(SMALL), "2024-03-30 00:00:00", log_table=f"{scratch}/log")
+    stored = spark.read.parquet(f"{scratch}/log").select(*events.columns)
+    assert rows(events) == rows(stored) and stored.count() > 0
+
+
+def test_registrations_are_stored_and_logged_once(spark, scratch):
+    for _ in range(2):
+        valid = alerts.registration_intake(spark, data_dir(SMALL), target=f"{scratch}/intake").count()
+        assert spark.read.parquet(f"{scratch}/intake/audit_log").count() == valid
+
+
+def test_news_run_mails_from_the_updated_store_once(spark, scratch):
+    folder = data_dir("sf0.01")
+    first = news.daily_news_run(spark, folder, target=f"{scratch}/run").collect()
+    again = news.daily_news_run(spark, folder, target=f"{scratch}/run").collect()
+    assert first and all(0 <= r.added_count <= r.article_count for r in first)
+    assert len(again) == len(first) and all(r.added_count == 0 for r in again)
+    assert spark.read.parquet(f"{scratch}/run/outbox").count() == len(first)
+
+
+@pytest.mark.parametrize("batch_rows", [50, 100_000])
+def test_alert_mails_are_written_once_for_the_first_mailable_message(spark, batch_rows):
+    folder = data_dir("odd")
+    mails = streams.alert_mail_stream(spark, folder, batch_rows).select("_id", "alert_offset", "recipient")
+    first = decode_alerts(table(spark, folder, "alert_messages")).groupBy("_id").agg(
+        F.min("alert_offset"), F.min_by("email_address", "alert_offset"))
+    assert rows(mails) == rows(first) and mails.count() > 0
+
+
+def test_alert_messages_that_cannot_be_mailed_are_skipped(spark):
+    # Invented messages: only the first one is complete.
+    good = '{"_id": "a", "email_address": "x@example.com", "stock_ticker": "T", "price": " 12.50 "}'
+    values = [good, None, "", "null", "{}", good[:-5], good + " x", good.replace(" 12.50 ", "NaN"),
+              good.replace('"T"', "null"), f"[{good}]"]
+    messages = spark.createDataFrame([(i, None, None, v) for i, v in enumerate(values)], ALERT_MESSAGES)
+    assert [(r.alert_offset, r.threshold) for r in decode_alerts(messages).collect()] == [(0, 12.5)]

@@ -10,6 +10,7 @@ from tickerflow.operators import news as N
 from tickerflow.operators import quotes as Q
 from tickerflow.operators import subscriptions as S
 from tickerflow.operators import ticks as K
+from tickerflow.schemas import MAIL_DELIVERIES
 
 BASE = dt.datetime(2023, 3, 28, 13, 30, 0)
 TICKS = [(1, "AAA", 101.0), (2, "AAA", 101.004), (3, "AAA", 100.0), (4, "AAA", 99.5), (5, "AAA", 101.0),
@@ -231,3 +232,36 @@ def test_drawdown_and_trends(spark):
     tr = B.daily_trends(bars, n=2).orderBy("business_day").collect()
     assert tr[0].daily_return is None and tr[1].daily_return == 12 / 10 - 1 and tr[1].mean_close == 11.0
     assert tr[1].return_stddev is None and tr[2].return_stddev is not None
+
+
+def test_return_correlations_equal_numpy_over_common_days(spark):
+    import numpy as np
+    start = dt.date(2024, 1, 1)
+    rng = np.random.default_rng(5)
+    closes = {t: np.exp(rng.normal(0, 0.02, 30).cumsum()) * 50 for t in ("A", "B", "b")} | {"FLAT": np.full(30, 7.0)}
+    rows = [(i, t, float(c), start + dt.timedelta(d)) for i, (t, d, c) in enumerate(
+        (t, d, c) for t, cs in closes.items() for d, c in enumerate(cs))]
+    bars = spark.createDataFrame(rows, "id bigint, ticker string, close_price double, business_day date")
+    got = {(r.ticker_a, r.ticker_b): (r.days, r.correlation) for r in B.return_correlations(bars).collect()}
+    returns = {t: c[1:] / c[:-1] - 1 for t, c in closes.items()}
+    assert set(got) == {("A", "B"), ("A", "b"), ("B", "b"), ("A", "FLAT"), ("B", "FLAT"), ("FLAT", "b")}
+    for (a, b), (days, value) in got.items():
+        assert days == 29
+        if "FLAT" in (a, b):
+            assert value is None
+        else:
+            assert abs(value - np.corrcoef(returns[a], returns[b])[0, 1]) < 1e-9
+
+
+def test_digest_lag_counts_each_article_once_per_recipient(spark):
+    def at(hour):
+        return dt.datetime(2024, 3, 5, hour, tzinfo=dt.timezone.utc)
+    # Invented deliveries: the second one repeats article a and brings b and an unknown one; the third one failed.
+    mails = spark.createDataFrame(
+        [(1, at(12), "digest", "x", "T", None, "2024-03-05", ["a"], "sent"),
+         (2, at(14), "digest", "x", "T", None, "2024-03-05", ["a", "b", "gone"], "sent"),
+         (3, at(11), "digest", "y", "T", None, "2024-03-05", ["a"], "failed")], MAIL_DELIVERIES)
+    stored = spark.createDataFrame([("a", "2024-03-05T10:00:00Z"), ("b", "2024-03-05T15:00:00Z")],
+                                   "_id string, published_at string")
+    assert [tuple(r) for r in N.delivery_lag(mails, stored).collect()] == [
+        ("2024-03-05", "T", 1, 2, -3600.0, 1800.0, 7200.0)]

@@ -66,8 +66,10 @@ def return_correlations(bars: DataFrame, min_days: int = 20) -> DataFrame:
     a = r.select("business_day", F.col("ticker").alias("ticker_a"), F.col("daily_return").alias("_a"))
     b = r.select("business_day", F.col("ticker").alias("ticker_b"), F.col("daily_return").alias("_b"))
     varies = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    # corr() fails on constant returns, where its denominator is zero.
+    correlation = F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b"))
     return (a.join(b, "business_day").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
-            .agg(F.count("*").alias("days"), F.when(varies, F.corr("_a", "_b")).alias("correlation"))
+            .agg(F.count("*").alias("days"), F.when(varies, correlation).alias("correlation"))
             .where(F.col("days") >= min_days))
 
 
