@@ -9,9 +9,10 @@ from tests.conftest import data_dir
 from tickerflow.operators import ticks as K
 from tickerflow.plans import alerts, bars, news, operations, quotes, streams
 from tickerflow.plans.common import table, valid_ticks
-from tickerflow.schemas import ALERT_MESSAGES
+from tickerflow.schemas import ALERT_MESSAGES, TICK_MESSAGES
 from tickerflow.sinks.tables import append_new
 from tickerflow.sources.messages import decode_alerts
+from tickerflow.streaming.ticks import read_archive, start_tick_archive
 
 SMALL = "sf0.001"
 
@@ -183,3 +184,13 @@ def test_alert_messages_that_cannot_be_mailed_are_skipped(spark):
               good.replace('"T"', "null"), f"[{good}]"]
     messages = spark.createDataFrame([(i, None, None, v) for i, v in enumerate(values)], ALERT_MESSAGES)
     assert [(r.alert_offset, r.threshold) for r in decode_alerts(messages).collect()] == [(0, 12.5)]
+
+
+def test_archive_keeps_empty_tickers_apart_from_missing_ones(spark, scratch):
+    # Invented messages: an empty ticker and a missing one.
+    price = '"current_price": 1.5, "time": "2024-03-05 10:00:00-05:00"}'
+    values = ['{"stock_ticker": "", ' + price, "{" + price, '{"stock_ticker": "T", ' + price]
+    spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], TICK_MESSAGES).write.parquet(f"{scratch}/in")
+    start_tick_archive(spark, f"{scratch}/in", f"{scratch}/archive", f"{scratch}/checkpoint").awaitTermination()
+    archived = read_archive(spark, f"{scratch}/archive").orderBy("seq").collect()
+    assert [r.stock_ticker for r in archived] == ["", None, "T"]
