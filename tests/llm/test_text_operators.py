@@ -171,14 +171,26 @@ def test_order_makes_words_likelier(spark):
     mixed = text.split()
     rng.shuffle(mixed)
     docs = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
-    frequent = likelihood.vocabulary(docs)
+    counts = likelihood.word_counts(docs)
+    frequent = likelihood.frequent_words(counts)
     model = likelihood.train(docs, frequent, rounds=3, places=1)
     got = rows(likelihood.score(spark.createDataFrame(
-        [(1, text), (2, " ".join(mixed)), (3, None)], "doc_id long, text string"), frequent, model))
+        [(1, text), (2, " ".join(mixed)), (3, None)], "doc_id long, text string"), counts, frequent, model))
     assert got[1].log_likelihood > got[2].log_likelihood
     assert (got[3].n_tokens, got[3].log_likelihood, got[3].mean_log_likelihood) == (0, 0, None)
 
 
+def test_rare_words_are_told_apart(spark):
+    vocabulary = [f"w{i}" for i in range(400)]
+    classes = likelihood.word_hashes([" ".join(vocabulary[300:]).encode()])[0] % np.uint64(likelihood.SHARED)
+    a, b = next((300 + i, 300 + j) for i in range(100) for j in range(i) if classes[i] == classes[j])
+    texts = [" ".join(vocabulary[:300] * 9)] + [vocabulary[a]] * 8 + [vocabulary[b]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = likelihood.word_counts(docs)
+    got = rows(likelihood.score(docs, counts, likelihood.frequent_words(counts), likelihood.new_model()))
+    assert got[1].log_likelihood - got[9].log_likelihood == pytest.approx(np.log(8))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

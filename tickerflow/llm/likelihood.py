@@ -1,8 +1,10 @@
 """Masked pseudo-likelihood: how well every word of a text can be guessed from both sides.
 
-A small network reads the words around a place and predicts the word there. It is
-trained in the tasks on the whole corpus and its weights are averaged on the cluster.
-A document's score is the sum of the log-probabilities of its own words.
+A small network reads the words around a place and predicts the class of the word there:
+a frequent word is a class of its own, all others share some. It is trained in the tasks
+on the whole corpus and its weights are averaged on the cluster. The word within
+its class follows from how often the whole corpus has it, so the vocabulary grows with the
+corpus. A document's score is the sum of the log-probabilities of its own words.
 """
 
 from __future__ import annotations
@@ -17,16 +19,21 @@ from pyspark.sql import functions as F
 from tickerflow.llm.columns import read_documents
 from tickerflow.llm.hashing import word_hashes
 from tickerflow.llm.tokens import chunks
+from tickerflow.session import work_root
 
-FREQUENT, SHARED = 95, 32
-SIZE = FREQUENT + SHARED + 1  # the last token stands for places outside the text
+FREQUENT, SHARED = 192, 64
+SIZE = FREQUENT + SHARED + 1  # the last class stands for places outside the text
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
 SHAPES = {"inputs": (len(AROUND), SIZE, HIDDEN), "hidden_bias": (HIDDEN,), "outputs": (HIDDEN, SIZE), "bias": (SIZE,)}
+# Above this many distinct words the join shuffles instead of sending them to every executor.
+MOST_BROADCAST = 1_000_000
 
 
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the FREQUENT most frequent words of the whole corpus, sorted."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often the corpus has each of its words, by the word's hash."""
+    work_root(docs.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(0).to_pylist()]
@@ -34,23 +41,37 @@ def vocabulary(docs: DataFrame) -> np.ndarray:
                 words, n = np.unique(word_hashes(texts[a:b])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    return (docs.select("text").mapInArrow(count, "word bigint, n bigint")
+            .groupBy("word").agg(F.sum("n").alias("n")).checkpoint())
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Hashes of the FREQUENT most frequent words, sorted."""
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
 
 
-def tokens(texts: list[bytes], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token numbers of all words, and where each text's begin; rare words share SHARED numbers by hash."""
-    words, first = word_hashes(texts)
+def classes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Class numbers of words; those that are not frequent share SHARED classes by hash."""
     out = (FREQUENT + words % np.uint64(SHARED)).astype(np.int64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
         out = np.where(frequent[at] == words, at, out)
-    return out, first
+    return out
+
+
+def class_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
+    """How many places of the corpus each class has, with one more for a word not seen yet; 1 for frequent words."""
+    rare = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist()))
+    sums = rare.groupBy(F.pmod("word", F.lit(SHARED)).alias("shared")).agg(F.sum("n").alias("n")).collect()
+    out = np.ones(SIZE)
+    for r in sums:
+        out[FREQUENT + r["shared"]] += r["n"]
+    return out
 
 
 def windows(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The tokens around every place, without the one there."""
+    """The classes around every place, without the one there."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     out = np.full((len(AROUND), len(token)), SIZE - 1)
     for row, step in zip(out, AROUND):
@@ -61,7 +82,7 @@ def windows(token: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def forward(model: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all tokens for every window."""
+    """Hidden values and log-probabilities of all classes for every window."""
     hidden = np.tanh(sum(model["inputs"][k][row] for k, row in enumerate(around)) + model["hidden_bias"])
     out = hidden @ model["outputs"] + model["bias"]
     out -= out.max(axis=1, keepdims=True)
@@ -104,7 +125,8 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, places: int =
             for batch in batches:
                 texts = [(t or "").encode() for t in batch.column(0).to_pylist()]
                 for a, b in chunks(texts):
-                    token, first = tokens(texts[a:b], frequent)
+                    words, first = word_hashes(texts[a:b])
+                    token = classes(words, frequent)
                     around = windows(token, first)[:, turn::places]
                     token = token[turn::places]
                     for c in range(0, len(token), 256):
@@ -125,36 +147,49 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, places: int =
     return model
 
 
-def score(docs: DataFrame, frequent: np.ndarray, model: dict[str, np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, model: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``n_tokens``, the summed ``log_likelihood`` and its mean per token for every document.
 
-    A text without words has the sum 0 and a null mean; equal texts score alike.
+    A word's probability is that of its class times its share of the class in ``counts``;
+    a word that is missing there counts as the one unseen word of its class. A text without
+    words has the sum 0 and a null mean; equal texts score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, model))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, model, np.log(class_sizes(counts, frequent))))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, net = shared.value
+        known, net, log_sizes = shared.value
         for batch in batches:
-            texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
+            texts = [(t or "").encode() for t in batch.column(2).to_pylist()]
             for a, b in chunks(texts):
-                token, first = tokens(texts[a:b], known)
-                around, logs = windows(token, first), np.zeros(len(token) + 1)
+                words, first = word_hashes(texts[a:b])
+                token = classes(words, known)
+                around, logs = windows(token, first), np.zeros(len(token))
                 for c in range(0, len(token), 1024):
                     own = token[c:c + 1024]
                     logs[c:c + len(own)] = forward(net, around[:, c:c + 1024])[1][np.arange(len(own)), own]
-                sums = np.append(0, np.cumsum(logs))
-                total, n = sums[first[1:]] - sums[first[:-1]], np.diff(first)
+                sums = np.append(0, np.cumsum(logs - log_sizes[token]))
+                rare = token >= FREQUENT
+                borders = np.append(0, np.cumsum(rare))[first].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(total)],
-                    ["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(judge, "doc_id bigint, n_tokens bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(
-        F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(np.diff(first), pa.int64()),
+                     pa.array(sums[first[1:]] - sums[first[:-1]]),
+                     pa.ListArray.from_arrays(pa.array(borders), pa.array(words[rare].view(np.int64)))],
+                    ["row", "doc_id", "n_tokens", "of_classes", "words"])
+
+    if counts.count() <= MOST_BROADCAST:
+        counts = F.broadcast(counts)
+    judged = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        judge, "row bigint, doc_id bigint, n_tokens bigint, of_classes double, words array<bigint>")
+    scored = (judged.select("row", "doc_id", "n_tokens", "of_classes", F.explode_outer("words").alias("word"))
+              .join(counts, "word", "left").groupBy("row", "doc_id", "n_tokens", "of_classes")
+              .agg(F.coalesce(F.sum(F.log("n")), F.lit(0.0)).alias("of_words")))
+    return scored.select("doc_id", "n_tokens", (F.col("of_classes") + F.col("of_words")).alias("log_likelihood")).withColumn(
+        "mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
 
 
 def likelihood_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores all documents with a network trained on all of them."""
     docs = read_documents(spark, tables_dir)
-    frequent = vocabulary(docs)
-    return score(docs, frequent, train(docs, frequent))
+    counts = word_counts(docs)
+    frequent = frequent_words(counts)
+    return score(docs, counts, frequent, train(docs, frequent))
