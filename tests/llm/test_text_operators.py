@@ -173,7 +173,7 @@ def test_order_makes_words_likelier(spark):
     docs = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
     counts = likelihood.word_counts(docs)
     frequent = likelihood.frequent_words(counts)
-    model = likelihood.train(docs, frequent, rounds=3, places=1)
+    model = likelihood.train(docs, frequent)
     got = rows(likelihood.score(spark.createDataFrame(
         [(1, text), (2, " ".join(mixed)), (3, None)], "doc_id long, text string"), counts, frequent, model))
     assert got[1].log_likelihood > got[2].log_likelihood
@@ -191,6 +191,13 @@ def test_rare_words_are_told_apart(spark):
     assert got[1].log_likelihood - got[9].log_likelihood == pytest.approx(np.log(8))
 
 
+def test_every_place_is_trained_on(spark):
+    text = " ".join(f"w{i}" for i in range(16))
+    docs = spark.createDataFrame([(i, text) for i in range(100)], "doc_id long, text string")
+    bias = likelihood.train(docs, likelihood.frequent_words(likelihood.word_counts(docs)))["bias"]
+    assert bias[:16].min() > bias[16:].max()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

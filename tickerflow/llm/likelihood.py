@@ -2,7 +2,7 @@
 
 A small network reads the words around a place and predicts the class of the word there:
 a frequent word is a class of its own, all others share some. It is trained in the tasks
-on the whole corpus and its weights are averaged on the cluster. The word within
+on every place of the corpus and its weights are averaged on the cluster. The word within
 its class follows from how often the whole corpus has it, so the vocabulary grows with the
 corpus. A document's score is the sum of the log-probabilities of its own words.
 """
@@ -110,10 +110,10 @@ def new_model() -> dict[str, np.ndarray]:
     return {k: (rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for k, s in SHAPES.items()}
 
 
-def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, places: int = 16, rate: float = 1.0) -> dict:
-    """Trains on one of ``places`` places of every text per round, and averages the tasks' weights.
+def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, rate: float = 1.0) -> dict:
+    """Trains once on every place of the corpus, and averages the tasks' weights after each round.
 
-    Weights are summed on the cluster, so the driver receives one model whatever the
+    Each round takes every ``rounds``-th place, from another start. Weights are summed on the cluster, so the driver receives one model whatever the
     number of tasks. Without any word, the untrained model comes back.
     """
     model = new_model()
@@ -127,8 +127,8 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, places: int =
                 for a, b in chunks(texts):
                     words, first = word_hashes(texts[a:b])
                     token = classes(words, frequent)
-                    around = windows(token, first)[:, turn::places]
-                    token = token[turn::places]
+                    around = windows(token, first)[:, turn::rounds]
+                    token = token[turn::rounds]
                     for c in range(0, len(token), 256):
                         step(own, around[:, c:c + 256], token[c:c + 256], rate)
                     seen += len(token)
