@@ -198,6 +198,14 @@ def test_every_place_is_trained_on(spark):
     assert bias[:16].min() > bias[16:].max()
 
 
+def test_repeated_lines_weigh_by_their_length(spark):
+    long = " ".join(f"the word{i}" for i in range(40))
+    texts = [f"see the end of it\n{long}\nsee the end of it", f"see the end of it\n{long}\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = rows(quality.measured(docs).select("doc_id", "quality.broken"))
+    assert got[0].broken == [] and "dup_line_share" in got[1].broken
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

@@ -89,7 +89,9 @@ def measures(text: Column) -> Column:
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            F.size(lines).alias("n_lines"),
+            let(lines, lambda x: F.length(F.array_join(x, "")) - F.length(F.array_join(F.array_distinct(x), "")))
+            .alias("dup_line_chars"),
+            F.length(F.array_join(lines, "")).alias("line_chars"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: F.lower(x).isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words"))
 
@@ -97,11 +99,12 @@ def measures(text: Column) -> Column:
 
 
 def _ratios(m: Column) -> dict[str, Column]:
+    """What the rules compare; repeated lines weigh by their characters, so a short one does not spoil a text."""
     count = F.greatest(m["n_words"], F.lit(1))
     return {"n_words": m["n_words"], "repeat_share": m["n_repeat_words"] / count,
             "word_length": m["word_chars"] / count, "symbol_share": m["n_symbols"] / count,
             "stop_share": m["n_stop_words"] / count,
-            "dup_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1))}
+            "dup_line_share": m["dup_line_chars"] / F.greatest(m["line_chars"], F.lit(1))}
 
 
 def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
