@@ -206,6 +206,14 @@ def test_repeated_lines_weigh_by_their_length(spark):
     assert got[0].broken == [] and "dup_line_share" in got[1].broken
 
 
+def test_long_credentials_are_masked_whole(spark):
+    # Keys made up for the test.
+    keys = ["aB3" * 67, "/Zk9" * 86 + "==", "x" * 300 + "Y7"]
+    docs = spark.createDataFrame([(i, f"key {k} end", f"s{i}") for i, k in enumerate(keys)],
+                                 "doc_id long, text string, source string")
+    assert [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()] == ["key <secret> end"] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0
