@@ -214,6 +214,14 @@ def test_long_credentials_are_masked_whole(spark):
     assert [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()] == ["key <secret> end"] * 3
 
 
+def test_items_with_one_template_are_told_apart(spark):
+    item = "Tom has {} apples and buys {} more at the shop, then he gives {} away. How many apples are left?"
+    text = "It was late in the day. " + item.format(9, 4, 3)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item.format(5, 5, 5)), (2, item.format(9, 4, 3))], "item_id long, text string")
+    assert [(r.item_id, r.n_changed) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(2, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

@@ -60,12 +60,10 @@ def _windows(text: Column, stride: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """The distinct template windows of the benchmark, each with the first item and place that has it."""
-    exploded = benchmark.select("item_id", F.inline(_windows(F.coalesce("text", F.lit("")), 1)))
-    first = F.min(F.struct("item_id", "at", "slots")).alias("first")
-    return exploded.groupBy("window").agg(first).select(
-        "window", F.col("first.item_id").alias("item_id"), F.col("first.at").alias("item_at"),
-        F.col("first.slots").alias("item_slots"))
+    """Every template window of every distinct item, with its place and its values."""
+    items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    return items.select("item_id", F.inline(_windows(F.col("text"), 1))).select(
+        "window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
