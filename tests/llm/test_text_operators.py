@@ -222,6 +222,17 @@ def test_items_with_one_template_are_told_apart(spark):
     assert [(r.item_id, r.n_changed) for r in decontaminate.find_leaks(docs, benchmark).collect()] == [(2, 0)]
 
 
+def test_short_and_value_rich_items_are_found_at_every_place(spark):
+    items = ["What is 7 times 8?", "Which river flows through the old town of Bern today?",
+             "In 1815 Anna Maria Keller, Hans Peter Meier and 12 Swiss met Karl Emil Frey, 31, "
+             "Rosa Luise Graf, 28, in Basel on 5 May 1816 at 10"]
+    texts = [f"{'so ' * k}they asked: {item} Nobody knew." for item in items for k in range(4)] + ["What is 7 times 9?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(4 * i + k, i) for i in range(3) for k in range(4)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 from tickerflow.llm.columns import let, read_documents
 
 WINDOW = 8
-STRIDE = 4
+# A window with fewer other tokens is told from ordinary text by its values as well.
 LEAST_LITERAL = 5
 # A token may start with the mark that ended the sentence before it.
 TOKEN = r"(?:[.!?\n]\s*)?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
 UNITS = ("mm cm m km inch inches feet foot miles mile mg g kg lb pounds ml l litres liters "
          "s sec seconds minutes min hours h days weeks months years cents dollars euros percent degrees").split()
 NUMBER, NAME, UNIT = 1, 2, 3
-# Above this many distinct benchmark windows the join shuffles instead of sending them to every executor.
+# Above this many benchmark windows the join shuffles instead of sending them to every executor.
 MOST_BROADCAST = 1_000_000
 
 
-def _windows(text: Column, stride: int) -> Column:
-    """Every ``stride``-th template window: its hash, position and the values that its placeholders hold."""
+def _windows(text: Column, widths: list[int] | None = None, inside: bool = False) -> Column:
+    """All template windows: hash, position, width, and the values that their placeholders hold.
+
+    Without ``widths`` they have WINDOW tokens, or all tokens of a shorter text. A
+    capital at the very start is no name, unless the text is read as if it stood
+    ``inside`` a sentence.
+    """
     def literal(x: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lower(x)), 1)
 
@@ -38,32 +43,43 @@ def _windows(text: Column, stride: int) -> Column:
             name = capital & (F.substring(x, 2, 1) != F.upper(F.substring(x, 2, 1)))
             return (F.when(x < "A", F.when(number, F.lit(NUMBER)).otherwise(
                         literal(F.ltrim(x, F.lit(".!?\n\r\t ")))))
-                    .when((i > 0) & name, F.lit(NAME))
+                    .when(name if inside else (i > 0) & name, F.lit(NAME))
                     .when((i > 0) & F.get(tokens, i - 1).between("0", ":") & F.lower(x).isin(*UNITS), F.lit(UNIT))
                     .otherwise(literal(x)))
         return F.transform(tokens, code)
 
-    def windows(tokens: Column, code: Column) -> Column:
+    none = F.array().cast("array<struct<window:bigint,at:int,width:int,slots:string>>")
+
+    def windows(tokens: Column, code: Column, width: Column) -> Column:
+        def keyed(own: Column, at: Column, literal: Column) -> Column:
+            held = F.when(literal == width, F.lit("")).otherwise(F.array_join(F.transform(
+                own, lambda c, k: F.when(c <= UNIT, F.get(tokens, at + k))), "\x01"))
+            return let(held, lambda slots: F.struct(
+                F.when(literal >= LEAST_LITERAL, F.xxhash64(own)).otherwise(F.xxhash64(own, slots)).alias("window"),
+                at.alias("at"), width.alias("width"), slots.alias("slots")))
+
         def window(at: Column) -> Column:
-            return let(F.slice(code, at + 1, WINDOW), lambda own: let(
-                F.size(F.filter(own, lambda c: c > UNIT)), lambda literal: F.when(literal >= LEAST_LITERAL, F.struct(
-                    F.xxhash64(own).alias("window"), at.alias("at"),
-                    F.when(literal == WINDOW, F.lit("")).otherwise(F.array_join(F.transform(
-                        own, lambda c, k: F.when(c <= UNIT, F.get(tokens, at + k))), "\x01")).alias("slots")))))
+            return let(F.slice(code, at + 1, width), lambda own: let(
+                F.size(F.filter(own, lambda c: c > UNIT)), lambda literal: keyed(own, at, literal)))
+
+        return F.when((width < 1) | (F.size(code) < width), none).otherwise(
+            F.transform(F.sequence(F.lit(0), F.size(code) - width), window))
 
-        return F.filter(F.transform(F.sequence(F.lit(0), F.size(code) - WINDOW, F.lit(stride)), window),
-                        lambda w: w.isNotNull())
+    def all_windows(tokens: Column, code: Column) -> Column:
+        if widths is None:
+            return let(F.least(F.size(code), F.lit(WINDOW)), lambda width: windows(tokens, code, width))
+        return F.concat(*[windows(tokens, code, F.lit(width)) for width in widths])
 
-    none = F.array().cast("array<struct<window:bigint,at:int,slots:string>>")
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda tokens: F.when(
-        F.size(tokens) < WINDOW, none).otherwise(let(codes(tokens), lambda code: windows(tokens, code))))
+    return let(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda tokens: let(
+        codes(tokens), lambda code: all_windows(tokens, code)))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Every template window of every distinct item, with its place and its values."""
+    """Every template window of every distinct item, with its place, its values and the item's number of windows."""
     items = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return items.select("item_id", F.inline(_windows(F.col("text"), 1))).select(
-        "window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    found = items.select("item_id", F.array_union(_windows(F.col("text")), _windows(F.col("text"), inside=True)).alias("w"))
+    return found.select("item_id", (F.array_max("w.at") + 1).alias("item_windows"), F.inline("w")).select(
+        "window", "width", "item_id", "item_windows", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
@@ -71,19 +87,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
     """One row per contaminated document: the item it repeats most, and how closely.
 
     A leak is a run of ``least_windows`` or more matching windows at one distance
-    between document and item, so any passage of WINDOW + 2 * STRIDE - 1 shared
-    tokens is found. ``consistency`` is the share of item values that are replaced
-    by one value throughout. Null and short texts have no windows; benchmark items
-    of fewer tokens than a window cannot be told from ordinary phrases and are not
-    searched for. Repeated items count once. Only ``doc_id`` and ``text`` are read.
+    between document and item, so any passage of WINDOW + ``least_windows`` - 1
+    shared tokens is found; an item with fewer windows must match in all of them,
+    and a short one also in its values. So an item of one word is found wherever
+    that word stands. ``consistency`` is the share of item values that are replaced
+    by one value throughout, judged for each item. Null texts have no windows.
+    Repeated items count once. Only ``doc_id`` and ``text`` are read.
     """
     known = benchmark_windows(benchmark)
-    if known.count() <= MOST_BROADCAST:
+    widths = {r["width"]: r["count"] for r in known.groupBy("width").count().collect()}
+    if sum(widths.values()) <= MOST_BROADCAST:
         known = F.broadcast(known)
-    own = docs.select("doc_id", F.inline(_windows(F.coalesce("text", F.lit("")), STRIDE)))
+    own = docs.select("doc_id", F.inline(_windows(F.coalesce("text", F.lit("")), sorted(widths) or [WINDOW]))).drop("width")
     hits = own.join(known, "window")
     values = F.arrays_zip(F.split("item_slots", "\x01").alias("item"), F.split("slots", "\x01").alias("own"))
-    runs = (hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    runs = (hits.groupBy("doc_id", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.countDistinct("at").alias("n_windows"), F.min("at").alias("first_token"),
                  F.array_distinct(F.flatten(F.collect_set(F.when(F.col("slots") != "", values)))).alias("pairs")))
     replaced = F.size(F.array_distinct(F.transform("pairs", lambda p: F.lower(p["item"]))))
@@ -91,8 +109,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
     leaks = (runs.withColumn("consistency", F.when(F.size("pairs") == 0, F.lit(1.0)).otherwise(
                  replaced / F.size("pairs")))
              .withColumn("n_changed", changed)
-             .where((F.col("n_windows") >= least_windows) & (F.col("consistency") >= least_consistency)))
-    best = F.max(F.struct("n_windows", -F.col("item_id"), "consistency", "n_changed", "first_token", "item_id"))
+             .where((F.col("n_windows") >= F.least(F.lit(least_windows), "item_windows")) & (F.col("consistency") >= least_consistency)))
+    best = F.max(F.struct("n_windows", -F.col("n_changed"), -F.col("item_id"), "consistency", "n_changed", "first_token", "item_id"))
     return leaks.groupBy("doc_id").agg(best.alias("b"), F.countDistinct("item_id").alias("n_items")).select(
         "doc_id", "b.item_id", "b.n_windows", "b.consistency", "b.n_changed", "b.first_token", "n_items")
 
