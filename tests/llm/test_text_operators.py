@@ -233,6 +233,16 @@ def test_short_and_value_rich_items_are_found_at_every_place(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(4 * i + k, i) for i in range(3) for k in range(4)}
 
 
+def test_a_secret_of_one_repository_is_live(spark):
+    # Values made up for the test.
+    shared, copied = "Zk3" + "aB7q" * 9, "Qw9" + "xY2z" * 9
+    docs = spark.createDataFrame([(i, f"{shared} {copied if i else ''}", "r0", f"o{i}") for i in range(4)]
+                                 + [(i, copied, f"r{i}", f"o{i}") for i in range(4, 7)],
+                                 "doc_id long, text string, repo string, owner string")
+    got = rows(secrets.find_secrets(docs, "repo", "owner"))
+    assert [(len(got[i].live), got[i].n_copied) for i in range(7)] == [(1, 0)] + [(1, 1)] * 3 + [(0, 1)] * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near.link_documents(none).count() == 0

@@ -2,8 +2,9 @@
 
 Every text is searched for assigned credentials, access keys and long hex
 strings. Other credential-like values are then aggregated over the whole corpus
-by distinct repositories and owners: a value that many owners share is a copied
-example, one that stays with its owner looks live and is reported as well.
+by distinct repositories and owners: a value that many owners share across many
+repositories is a copied example; one that stays with its owner, or in a repository
+that several owners work on, looks live and is reported as well.
 """
 
 from __future__ import annotations
@@ -66,16 +67,17 @@ def ownership(found: DataFrame) -> DataFrame:
     """
     held = found.select("repository", "owner", F.explode(F.concat("base", "other")).alias("s"))
     pairs = held.select(F.col("s.value").alias("value"), "repository", "owner").distinct()
-    return pairs.groupBy("value").agg(F.approx_count_distinct("repository", 0.02).alias("repositories"),
-                                      F.approx_count_distinct("owner", 0.02).alias("owners"))
+    return pairs.groupBy("value").agg(F.count_distinct("repository").alias("repositories"),
+                                      F.count_distinct("owner").alias("owners"))
 
 
 def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "source",
-                 most_owners: int = 2) -> DataFrame:
+                 most_owners: int = 2, most_repositories: int = 2) -> DataFrame:
     """One row per document: ``base`` spans, and ``live`` spans that the ownership count adds.
 
-    A live span has a value that at most ``most_owners`` owners hold; ``copied``
-    counts the document's values that more owners share. Null texts are
+    A live span has a value that at most ``most_owners`` owners or at most
+    ``most_repositories`` repositories hold; ``n_copied`` counts the document's
+    values that more of both share. Null texts are
     empty, null owners count as nobody, equal rows are judged alike, and only
     the named columns are read, whatever else the table holds.
     """
@@ -85,11 +87,12 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
     marked = found.where((F.size("base") > 0) | (F.size("other") > 0)).select("doc_id", F.explode(F.concat(
         F.col("base"), F.expr("filter(other, o -> not exists(base, b -> b.start < o.end and o.start < b.end))")))
         .alias("s"))
+    copied = (F.col("owners") > most_owners) & (F.col("repositories") > most_repositories)
     judged = (marked.join(frequency, marked["s.value"] == frequency["value"])
               .groupBy("doc_id").agg(
-                  F.sort_array(F.collect_set(F.when((F.col("s.kind") == 3) & (F.col("owners") <= most_owners),
+                  F.sort_array(F.collect_set(F.when((F.col("s.kind") == 3) & ~copied,
                                                     F.col("s")))).alias("live"),
-                  F.sum((F.col("owners") > most_owners).cast("long")).alias("n_copied")))
+                  F.sum(copied.cast("long")).alias("n_copied")))
     return (found.select("doc_id", "base").join(judged, "doc_id", "left")
             .select("doc_id", "base", F.coalesce("live", F.slice("base", 1, 0)).alias("live"),
                     F.coalesce("n_copied", F.lit(0).cast("long")).alias("n_copied")))
