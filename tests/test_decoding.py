@@ -91,3 +91,34 @@ def test_article_extract_decodes_escapes(spark):
     out = article_extract(df).collect()
     assert len(out) == 1
     assert out[0].title == "Café <b>A&B</b> " and out[0].publisher == "Wire" and out[0].author is None
+
+
+def test_an_odd_member_leaves_the_rest_of_a_response_alone(spark):
+    # Made-up bodies with members of unexpected types.
+    body = ('{"results": [{"v": "x", "c": 2, "n": 3.0, "t": 1.7096472e12}, {"c": 5, "n": 4, "t": 1709647200000}, 7, null, '
+            '{"c": true, "n": 2.5, "t": 99999999999999999}]}')
+    bodies = [body, body.replace('"', "'"), body + " oops", body + "}", '{"results": 7}', '{"results": null}', "[]"]
+    df = spark.createDataFrame([(i, "AAA", None, None, T0, b) for i, b in enumerate(bodies)],
+                               "request_id bigint, ticker string, date_from date, date_to date, fetched_at timestamp, body string")
+    day = dt.date(2024, 3, 5)
+    assert [(r.request_id, r.pos, r.volume, r.close_price, r.transactions_number, r.business_day)
+            for r in bar_extract(df).orderBy("request_id", "pos").collect()] == [
+        (0, 0, None, 2.0, 3, day), (0, 1, None, 5.0, 4, day), *[(0, k, None, None, None, None) for k in (2, 3, 4)]]
+    assert {r.request_id: r.cause for r in bar_requests_without_results(df).collect()} == {
+        1: "unparsable", 2: "unparsable", 3: "unparsable", 4: "no_results", 5: "no_results", 6: "unparsable"}
+
+
+def test_prices_must_be_numbers_and_bodies_whole(spark):
+    price = '{"financialData": {"currentPrice": {"raw": %s}}}'
+    bodies = [price % 1.5, price % '"1.5"', price % "true", price % "NaN", price % 2 + " x", '{"financialData": 5}']
+    df = spark.createDataFrame([(i, "AAA", T0, 200, b) for i, b in enumerate(bodies)],
+                               "response_id bigint, ticker string, fetched_at timestamp, http_status int, body string")
+    assert [(r.seq, r.current_price) for r in quote_extract(df).collect()] == [(0, 1.5)]
+
+
+def test_text_after_a_message_makes_it_unparsable(spark):
+    good = '{"stock_ticker": "AAA", "current_price": 1.0, "time": "2023-03-28 09:30:01-04:00"}'
+    values = [good, f" {good}\n", good + good, good + " junk}", good + "]", f"[{good}]"]
+    df = spark.createDataFrame([(i, T0, v) for i, v in enumerate(values)],
+                               "msg_offset bigint, ingested_at timestamp, value string")
+    assert {r.msg_offset: r.reason for r in quarantine_messages(df).collect()} == dict.fromkeys(range(2, 6), "unparsable")

@@ -33,6 +33,17 @@ def finite(c) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def whole_object(text, members: str) -> Column:
+    """The named members of a text that is one JSON object and nothing else; null for any other text.
+
+    The parser stops at the end of the first value. So an empty object is put behind the text,
+    and both must come out as the elements of one array: more or less text gives another number.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), col(text), F.lit(",{}]")), f"array<struct<{members}>>",
+                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, parsed[0])
+
+
 def parse_threshold(price_text) -> Column:
     """A typed threshold as a double, or null when it is not a plain decimal number.
 

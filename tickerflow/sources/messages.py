@@ -14,18 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.columns import DECIMAL_TEXT, TICK_TIME_TEXT, finite, parse_threshold
+from tickerflow.functions.columns import DECIMAL_TEXT, TICK_TIME_TEXT, finite, parse_threshold, whole_object
 
 # The ticker is read as a variant so that a non-string ticker can be told apart
 # from a string one; the other members are read as text and converted below.
-MESSAGE_FIELDS = ("stock_ticker variant, current_price string, time string, size string, "
-                  "_malformed string")
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
-                 "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-
-
-def parse_message(value) -> Column:
-    return F.from_json(value if isinstance(value, Column) else F.col(value), MESSAGE_FIELDS, _JSON_OPTIONS)
+MESSAGE_FIELDS = "stock_ticker variant, current_price string, time string, size string"
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
@@ -36,11 +29,9 @@ def _decoded(messages: DataFrame) -> DataFrame:
     being pushed below it with the JSON parse copied into every condition.
     """
     keep = [c for c in messages.columns]
-    parsed = messages.select(*keep, F.inline(F.array(F.struct(parse_message("value").alias("_j")))))
-    # The parser stops at the end of an object and would ignore text after it.
-    ok = F.col("value").rlike(r"\}\s*$") & F.col("_j").isNotNull() & F.col("_j._malformed").isNull()
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(whole_object("value", MESSAGE_FIELDS).alias("_j")))))
     staged = parsed.select(
-        *keep, ok.alias("_parsed"),
+        *keep, F.col("_j").isNotNull().alias("_parsed"),
         F.when(F.expr("schema_of_variant(_j.stock_ticker)") == "STRING",
                F.expr("variant_get(_j.stock_ticker, '$', 'string')")).alias("_ticker_raw"),
         F.when(F.col("_j.current_price").rlike(DECIMAL_TEXT), F.col("_j.current_price").try_cast("double"))
@@ -65,7 +56,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 
 
 ALERT_FIELDS = ("_id string, first_name string, last_name string, email_address string, stock_ticker string, "
-                "price string, _malformed string")
+                "price string")
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
@@ -75,12 +66,11 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     more than once gives a row for every message.
     """
     parsed = messages.select("alert_offset", "ingested_at", "value", F.inline(F.array(F.struct(
-        F.from_json("value", ALERT_FIELDS, _JSON_OPTIONS).alias("_j")))))
-    whole = F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$") & F.col("_j._malformed").isNull()
-    return (parsed.where(whole).select("alert_offset", "ingested_at", "_j.*")
+        whole_object("value", ALERT_FIELDS).alias("_j")))))
+    return (parsed.where("_j is not null").select("alert_offset", "ingested_at", "_j.*")
             .withColumn("threshold", parse_threshold("price"))
             .where("_id is not null and email_address is not null and stock_ticker is not null "
-                   "and threshold is not null").drop("price", "_malformed"))
+                   "and threshold is not null").drop("price"))
 
 
 def quarantine_reason() -> Column:
