@@ -12,6 +12,8 @@ from tickerflow.plans.common import table, valid_ticks
 from tickerflow.schemas import ALERT_MESSAGES, TICK_MESSAGES
 from tickerflow.sinks.tables import append_new
 from tickerflow.sources.messages import decode_alerts
+from tickerflow.sources.streams import from_broker, message_stream
+from tickerflow.streaming.replay import land_messages
 from tickerflow.streaming.ticks import read_archive, start_tick_archive
 
 SMALL = "sf0.001"
@@ -194,3 +196,23 @@ def test_archive_keeps_empty_tickers_apart_from_missing_ones(spark, scratch):
     start_tick_archive(spark, f"{scratch}/in", f"{scratch}/archive", f"{scratch}/checkpoint").awaitTermination()
     archived = read_archive(spark, f"{scratch}/archive").orderBy("seq").collect()
     assert [r.stock_ticker for r in archived] == ["", None, "T"]
+
+
+def test_landed_files_come_in_the_order_of_arrival(spark, scratch):
+    messages = table(spark, data_dir(SMALL), "tick_messages")
+    source = land_messages(messages.where("msg_offset < 1000"), f"{scratch}/in", 400)
+    land_messages(messages.where("msg_offset >= 1000"), f"{scratch}/in", 400)
+    batches = []
+    (message_stream(spark, source, TICK_MESSAGES).writeStream.foreachBatch(
+        lambda batch, _: batches.append(batch.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first()))
+     .option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start().awaitTermination())
+    assert len(batches) > 3 and sum(b[2] for b in batches) == messages.count()
+    assert all(a[1] < b[0] for a, b in zip(batches, batches[1:]))
+
+
+def test_broker_records_get_the_columns_of_the_stored_tables(spark):
+    # Made-up records as a broker source gives them.
+    records = spark.createDataFrame([(b"k", b"{}", "t", 0, 7, None)],
+                                    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    assert [tuple(r) for r in from_broker(records, TICK_MESSAGES).collect()] == [(7, None, "{}")]
+    assert [tuple(r) for r in from_broker(records, ALERT_MESSAGES).collect()] == [(7, None, "k", "{}")]
