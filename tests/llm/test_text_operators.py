@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickerflow.llm import chat, decontaminate, language, likelihood, near, packing, quality, repeats, secrets
 from tickerflow.llm import token_files
@@ -74,8 +75,9 @@ def test_similarity_components(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
-def test_repeated_bytes_are_removed(docs, texts):
-    got = rows(repeats.remove_repeats(docs))
+@pytest.mark.parametrize("most_pieces", [10_000, 1, 0])
+def test_repeated_bytes_are_removed(docs, texts, most_pieces):
+    got = rows(repeats.remove_repeats(docs, most_pieces))
     seen = set()
     for i, text in texts.items():
         raw = (text or "").encode()
@@ -91,17 +93,27 @@ def test_repeated_bytes_are_removed(docs, texts):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_the_tokenizer(texts, name):
-    encoder = TextEncoder(tokenizer_path(name), most_words=200)
+    encoder, fresh = TextEncoder(tokenizer_path(name), most_words=200), Tokenizer.from_file(tokenizer_path(name))
+    # Made-up texts that hold the names of special tokens.
+    given = [*texts.values(), "a<|endoftext|>b", "so <|endoftext|> it <|startoftext|>", "<|endoftext", "<|startoftext|>"]
     for _ in range(2):
-        for text, ids in zip(texts.values(), encoder.encode(list(texts.values()))):
-            plain = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
-            assert np.frombuffer(ids, "<u4").tolist() == plain, text
+        for text, ids in zip(given, encoder.encode(given)):
+            assert np.frombuffer(ids, "<u4").tolist() == fresh.encode(text or "", add_special_tokens=False).ids, text
+    plain = TextEncoder(tokenizer_path(name), plain=True).encode(["<|endoftext|>"])[0]
+    assert len(plain) > 4
+
+
+def test_repeated_documents_stay_apart_in_token_tables(spark, scratch):
+    docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (2, None)], "doc_id long, text string")
+    stored = token_files.write_tokens(docs, f"{scratch}/tokens", tokenizer_path("word_bpe_49k.json"))
+    got = token_files.with_starts(token_files.token_digests(stored), stored).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(1, 0, 3), (1, 3, 3), (2, 6, 1)]
 
 
 def test_token_table_round_trip(docs, texts, scratch):
     path = tokenizer_path("word_bpe_49k.json")
     stored = token_files.write_tokens(docs, f"{scratch}/tokens", path)
-    got, starts = rows(stored), rows(token_files.with_starts(stored))
+    got, starts = rows(stored), rows(token_files.with_starts(stored, stored))
     encoder, start = TextEncoder(path), 0
     for i, text in texts.items():
         ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
@@ -249,3 +261,46 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(none).count() == 0
     assert packing.pack_documents(none).count() == 0
     assert secrets.find_secrets(none).count() == 0
+
+
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+
+
+def test_names_at_the_start_of_sentences_may_change(spark):
+    item = "Tom has 12 apples in a bag. Anna gives him 7 more apples. Tom eats 3 of them. Anna takes 2 back. Who has more?"
+    texts = [item, item.replace("Tom", "Karl").replace("Anna", "Maria"), item.replace("Tom", "Karl", 1).replace("Anna", "Eva", 1)]
+    assert leaks(spark, texts, [item]) == {(0, 0), (1, 0)}
+
+
+def test_numbers_that_are_equal_by_chance_may_part(spark):
+    item = "A farmer has 5 apples and picks 5 more in the garden, then gives 5 of them away. How many apples are left?"
+    assert leaks(spark, [item.replace("5", "9", 1).replace("5", "4", 1)], [item]) == {(0, 0)}
+
+
+def test_short_items_must_stand_alone(spark):
+    texts = ["They live in Paris now and like it.", "The capital of France? Paris. Everybody knew.", "Paris", "in paris\nPARIS\nagain"]
+    assert leaks(spark, texts, ["Paris"]) == {(1, 0), (2, 0), (3, 0)}
+
+
+def test_stages_keep_rows_and_columns_whatever_they_are_called(spark):
+    # A credential made up for the test.
+    text = " ".join(f"the word{i}" for i in range(40)) + " password = 'hunter22'"
+    schema = "doc_id long, text string, source string, n_chars int, quality string, spans string, text_id long, _s int, lang string"
+    docs = spark.createDataFrame([(1, text, "s", len(text), "q", "p", 5, 6, "en")] * 2
+                                 + [(1, "short", "s", 5, "q", "p", 5, 6, None), (2, None, None, None, None, None, None, None, None)], schema)
+    good = quality.keep_good_documents(docs)
+    assert good.columns == docs.columns and [r.quality for r in good.collect()] == ["q", "q"]
+    masked = secrets.mask_secrets(docs)
+    assert masked.schema.names == docs.schema.names
+    assert sorted((r.text or "", r.n_chars or 0, r._s or 0) for r in masked.collect()) == sorted(
+        [(text.replace("password = 'hunter22", "<secret>"), len(text) - 12, 6)] * 2 + [("short", 5, 6), ("", 0, 0)])
+    assert near.keep_one_of_each(docs).count() == 4
+
+
+def test_texts_in_languages_without_a_word_list_are_kept(spark):
+    text = " ".join(f"slowo{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, "en"), (3, text, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality.keep_good_documents(docs).collect()] == [1]

@@ -16,8 +16,9 @@ from tickerflow.llm.columns import let, read_documents
 WINDOW = 8
 # A window with fewer other tokens is told from ordinary text by its values as well.
 LEAST_LITERAL = 5
-# A token may start with the mark that ended the sentence before it.
-TOKEN = r"(?:[.!?\n]\s*)?\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+# A token may start with the marks that end the sentence, clause or line before it.
+MARKS = ".!?:;\n\r\t \"'("
+TOKEN = r"""(?:[.!?:;\n][.!?:;\s"'(]*)?(?:\p{L}+|\p{N}+(?:[.,]\p{N}+)*)"""
 UNITS = ("mm cm m km inch inches feet foot miles mile mg g kg lb pounds ml l litres liters "
          "s sec seconds minutes min hours h days weeks months years cents dollars euros percent degrees").split()
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -28,21 +29,19 @@ MOST_BROADCAST = 1_000_000
 def _windows(text: Column, widths: list[int] | None = None, inside: bool = False) -> Column:
     """All template windows: hash, position, width, and the values that their placeholders hold.
 
-    Without ``widths`` they have WINDOW tokens, or all tokens of a shorter text. A
-    capital at the very start is no name, unless the text is read as if it stood
-    ``inside`` a sentence.
+    Without ``widths`` they have WINDOW tokens, or all tokens of a shorter text. Shorter
+    windows must stand alone, as a sentence, clause or line. Any capitalised word may be
+    a name, but for one at the very start, unless the text is read as if it stood ``inside`` another.
     """
     def literal(x: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lower(x)), 1)
 
     def codes(tokens: Column) -> Column:
         def code(x: Column, i: Column) -> Column:
-            # Digits sort before letters, and the marks that end sentences before both.
             number = x.between("0", ":")
             capital = x.between("A", "[") | ((x > "\x7f") & (F.substring(x, 1, 1) != F.lower(F.substring(x, 1, 1))))
             name = capital & (F.substring(x, 2, 1) != F.upper(F.substring(x, 2, 1)))
-            return (F.when(x < "A", F.when(number, F.lit(NUMBER)).otherwise(
-                        literal(F.ltrim(x, F.lit(".!?\n\r\t ")))))
+            return (F.when(number, F.lit(NUMBER))
                     .when(name if inside else (i > 0) & name, F.lit(NAME))
                     .when((i > 0) & F.get(tokens, i - 1).between("0", ":") & F.lower(x).isin(*UNITS), F.lit(UNIT))
                     .otherwise(literal(x)))
@@ -50,7 +49,10 @@ def _windows(text: Column, widths: list[int] | None = None, inside: bool = False
 
     none = F.array().cast("array<struct<window:bigint,at:int,width:int,slots:string>>")
 
-    def windows(tokens: Column, code: Column, width: Column) -> Column:
+    def windows(marked: Column, tokens: Column, code: Column, width: Column) -> Column:
+        def border(at: Column) -> Column:
+            return (at == 0) | (at == F.size(code)) | (F.get(marked, at) != F.get(tokens, at))
+
         def keyed(own: Column, at: Column, literal: Column) -> Column:
             held = F.when(literal == width, F.lit("")).otherwise(F.array_join(F.transform(
                 own, lambda c, k: F.when(c <= UNIT, F.get(tokens, at + k))), "\x01"))
@@ -62,16 +64,20 @@ def _windows(text: Column, widths: list[int] | None = None, inside: bool = False
             return let(F.slice(code, at + 1, width), lambda own: let(
                 F.size(F.filter(own, lambda c: c > UNIT)), lambda literal: keyed(own, at, literal)))
 
+        starts = F.sequence(F.lit(0), F.size(code) - width)
+        alone = F.filter(starts, lambda at: border(at) & border(at + width))
         return F.when((width < 1) | (F.size(code) < width), none).otherwise(
-            F.transform(F.sequence(F.lit(0), F.size(code) - width), window))
+            F.transform(F.when(width < WINDOW, alone).otherwise(starts), window))
 
-    def all_windows(tokens: Column, code: Column) -> Column:
+    def all_windows(marked: Column, tokens: Column, code: Column) -> Column:
         if widths is None:
-            return let(F.least(F.size(code), F.lit(WINDOW)), lambda width: windows(tokens, code, width))
-        return F.concat(*[windows(tokens, code, F.lit(width)) for width in widths])
+            return let(F.least(F.size(code), F.lit(WINDOW)), lambda width: windows(marked, tokens, code, width))
+        return F.concat(*[windows(marked, tokens, code, F.lit(width)) for width in widths])
 
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda tokens: let(
-        codes(tokens), lambda code: all_windows(tokens, code)))
+    # Digits and letters sort behind the marks, but for some marks between them.
+    bare = lambda x: F.when((x < "A") & ~x.between("0", ":"), F.ltrim(x, F.lit(MARKS))).otherwise(x)
+    return let(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)), lambda marked: let(
+        F.transform(marked, bare), lambda tokens: let(codes(tokens), lambda code: all_windows(marked, tokens, code))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -89,9 +95,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
     A leak is a run of ``least_windows`` or more matching windows at one distance
     between document and item, so any passage of WINDOW + ``least_windows`` - 1
     shared tokens is found; an item with fewer windows must match in all of them,
-    and a short one also in its values. So an item of one word is found wherever
-    that word stands. ``consistency`` is the share of item values that are replaced
-    by one value throughout, judged for each item. Null texts have no windows.
+    and one of fewer than WINDOW tokens also in its values, and stand alone there.
+    ``consistency`` is the share of an item's names and units that are replaced by one
+    value throughout; numbers may be equal by chance and part. Null texts have no windows.
     Repeated items count once. Only ``doc_id`` and ``text`` are read.
     """
     known = benchmark_windows(benchmark)
@@ -104,10 +110,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2,
     runs = (hits.groupBy("doc_id", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"))
             .agg(F.countDistinct("at").alias("n_windows"), F.min("at").alias("first_token"),
                  F.array_distinct(F.flatten(F.collect_set(F.when(F.col("slots") != "", values)))).alias("pairs")))
-    replaced = F.size(F.array_distinct(F.transform("pairs", lambda p: F.lower(p["item"]))))
+    named = F.filter("pairs", lambda p: ~p["item"].between("0", ":"))
+    replaced = F.size(F.array_distinct(F.transform(named, lambda p: F.lower(p["item"]))))
     changed = F.size(F.filter("pairs", lambda p: p["item"] != p["own"]))
-    leaks = (runs.withColumn("consistency", F.when(F.size("pairs") == 0, F.lit(1.0)).otherwise(
-                 replaced / F.size("pairs")))
+    leaks = (runs.withColumn("consistency", F.when(F.size(named) == 0, F.lit(1.0)).otherwise(
+                 replaced / F.size(named)))
              .withColumn("n_changed", changed)
              .where((F.col("n_windows") >= F.least(F.lit(least_windows), "item_windows")) & (F.col("consistency") >= least_consistency)))
     best = F.max(F.struct("n_windows", -F.col("n_changed"), -F.col("item_id"), "consistency", "n_changed", "first_token", "item_id"))
@@ -122,6 +129,9 @@ def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark item."""
+    """``docs`` without the documents that repeat a benchmark item.
+
+    Null and empty texts stay, rows with one ``doc_id`` go or stay together, and an empty table stays empty.
+    """
     leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked"))
     return docs.join(leaks, docs["doc_id"] == leaks["_leaked"], "left_anti")

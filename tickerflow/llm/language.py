@@ -21,6 +21,7 @@ from tickerflow.llm.columns import read_documents
 from tickerflow.llm.tokens import chunks
 
 BITS, ORDER = 12, 4
+LEAST_TO_SPARE = 50  # texts
 DISCOUNT = 0.75
 _LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)] + [False])
 
@@ -129,16 +130,20 @@ def fit(counts: pd.DataFrame, alphabet: np.ndarray) -> Models:
     return models
 
 
-def train(labelled: DataFrame, texts_per_language: int = 400) -> Models | None:
+def train(labelled: DataFrame, texts_per_language: int = 500) -> Models | None:
     """Fits the models on a sample of about ``texts_per_language`` whole texts of every language.
 
     The sample is chosen by a hash of ``doc_id``. N-grams are counted in the tasks and
-    summed before they reach the driver. Returns None if no row has a label and a text.
+    summed before they reach the driver. A fifth of a language's sample is not learnt from, but shows how well
+    its model explains new texts, and so where to reject; with few texts, nothing is rejected. Characters beyond the 4094 most frequent of the
+    sample are one symbol. Returns None if no row has a label and a text.
     """
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = usable.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"))
+    share = usable.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"),
+                                             (F.count("*") >= LEAST_TO_SPARE).alias("many"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = usable.join(F.broadcast(share), "lang").where(chance < F.col("share")).select("lang", "text")
+    sample = usable.join(F.broadcast(share), "lang").where(chance < F.col("share")).select(
+        "lang", "text", (F.col("many") & (F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(5)) == 0)).alias("new"))
 
     def characters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -159,7 +164,7 @@ def train(labelled: DataFrame, texts_per_language: int = 400) -> Models | None:
                 keys, n = np.unique(grams(plain.symbols(codes), owner), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": keys.astype(np.int64), "n": n})
 
-    counts = (sample.mapInPandas(count, "lang string, gram long, n long")
+    counts = (sample.where("not new").mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     models = fit(counts, alphabet)
 
@@ -169,9 +174,10 @@ def train(labelled: DataFrame, texts_per_language: int = 400) -> Models | None:
             own = pdf["lang"].map({x: i for i, x in enumerate(models.languages)}).to_numpy()
             yield pd.DataFrame({"lang": pdf["lang"], "entropy": entropy[np.arange(len(pdf)), own]})
 
-    worst = dict(sample.mapInPandas(explained, "lang string, entropy double").groupBy("lang")
+    known = F.col("lang").isin(models.languages)
+    worst = dict(sample.where(known & F.col("new")).mapInPandas(explained, "lang string, entropy double").groupBy("lang")
                  .agg((F.avg("entropy") + 4 * F.coalesce(F.stddev_pop("entropy"), F.lit(0.0)))).collect())
-    models.worst = np.array([worst[x] for x in models.languages])
+    models.worst = np.array([worst.get(x, np.inf) for x in models.languages])
     return models
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from tickerflow.llm.columns import let, read_documents, words
 
-# The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that it was for on with as be at by this from or are an have not "
-    "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch "
-    "de la le et les des en un du une que est pour qui dans par plus pas au sur "
-    "el los las y del se por con para su al lo como más o pero sus"
-).split()
+# The most frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in a is that it was for on with as be at by this from or are an have not",
+    "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch",
+    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur",
+    "es": "el los las y del se por con para su al lo como más o pero sus",
+}
 SYMBOLS = "#*$%&|<>"
 
 
@@ -52,8 +52,8 @@ def _repeated_words(word_list: Column, size: int = 3) -> Column:
     way are compared again by their whole hash, and the covered words are
     counted from their positions. The work stays at n log n for any text.
     """
-    bits = 24
-    position = F.lit((1 << bits) - 1)
+    bits = 31  # no array is longer
+    position = F.lit((1 << bits) - 1).cast("long")
 
     def window_hashes(w: Column) -> Column:
         return let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: F.transform(
@@ -93,23 +93,26 @@ def measures(text: Column) -> Column:
             .alias("dup_line_chars"),
             F.length(F.array_join(lines, "")).alias("line_chars"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(*dict.fromkeys(STOP_WORDS)))).alias("n_stop_words"))
+            F.size(F.filter(w, lambda x: F.lower(x).isin(*dict.fromkeys(" ".join(STOP_WORDS.values()).split())))).alias("n_stop_words"))
 
     return let(words(text), of_words)
 
 
-def _ratios(m: Column) -> dict[str, Column]:
-    """What the rules compare; repeated lines weigh by their characters, so a short one does not spoil a text."""
+def _ratios(m: Column, listed: Column) -> dict[str, Column]:
+    """What the rules compare; repeated lines weigh by their characters, so a short one does not spoil a text.
+
+    The share of stop words is null where none are ``listed`` for the language.
+    """
     count = F.greatest(m["n_words"], F.lit(1))
     return {"n_words": m["n_words"], "repeat_share": m["n_repeat_words"] / count,
             "word_length": m["word_chars"] / count, "symbol_share": m["n_symbols"] / count,
-            "stop_share": m["n_stop_words"] / count,
+            "stop_share": F.when(listed, m["n_stop_words"] / count),
             "dup_line_share": m["dup_line_chars"] / F.greatest(m["line_chars"], F.lit(1))}
 
 
-def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The names of the rules that a measured document breaks, in table order."""
-    values = _ratios(m)
+def verdict(m: Column, listed: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The names of the rules that a measured document breaks, in table order; a null measure breaks none."""
+    values = _ratios(m, listed)
     checks = []
     for rule in rules:
         value = values[rule.measure]
@@ -122,6 +125,11 @@ def verdict(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.filter(F.array(*checks), lambda name: name.isNotNull())
 
 
+def _listed(docs: DataFrame) -> Column:
+    """Whether there are stop words for a document's language; true where the language is not known."""
+    return F.coalesce(docs["lang"].isin(*STOP_WORDS), F.lit(True)) if "lang" in docs.columns else F.lit(True)
+
+
 def measured(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with a ``quality`` struct: the counts and the names of the broken rules.
 
@@ -130,12 +138,12 @@ def measured(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     already named ``quality`` is replaced.
     """
     return docs.withColumn("quality", let(measures(docs["text"]), lambda m: F.struct(
-        m.alias("counts"), verdict(m, rules).alias("broken"))))
+        m.alias("counts"), verdict(m, _listed(docs), rules).alias("broken"))))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document, kept or not."""
-    docs = measured(read_documents(spark, tables_dir).select("doc_id", "text")).select("doc_id", "quality")
+    docs = measured(read_documents(spark, tables_dir).select("doc_id", "text", "lang")).select("doc_id", "quality")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (docs.select("doc_id", *[F.col(f"quality.counts.{c}").alias(c) for c in counts],
@@ -145,5 +153,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that break no rule, with their own columns unchanged."""
-    return measured(docs, rules).where(F.size("quality.broken") == 0).select(*[docs[c] for c in docs.columns])
+    """The documents that break no rule, with all their columns unchanged, whatever these are called.
+
+    Null and empty texts go, repeated rows are judged alike, and an empty table stays empty.
+    """
+    return docs.where(F.size(let(measures(docs["text"]), lambda m: verdict(m, _listed(docs), rules))) == 0)

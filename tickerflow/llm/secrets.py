@@ -54,7 +54,7 @@ def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """Per document the base spans and the other credential-like spans, without the texts."""
     text = F.coalesce(docs["text"], F.lit(""))
     base = F.concat(_spans(text, ASSIGN, 0, 2, 6), _spans(text, ACCESS, 1, 0, 20), _spans(text, HEX, 2, 0, 24))
-    return docs.select("doc_id", F.col(repository).cast("string").alias("repository"),
+    return docs.select("doc_id", F.xxhash64(text).alias("text_id"), F.col(repository).cast("string").alias("repository"),
                        F.col(owner).cast("string").alias("owner"),
                        F.sort_array(base).alias("base"), _spans(text, LIVE, 3, 0, 20).alias("other"))
 
@@ -75,6 +75,8 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
                  most_owners: int = 2, most_repositories: int = 2) -> DataFrame:
     """One row per document: ``base`` spans, and ``live`` spans that the ownership count adds.
 
+    ``text_id`` is a hash of the text, for tables in which texts share a ``doc_id``.
+
     A live span has a value that at most ``most_owners`` owners or at most
     ``most_repositories`` repositories hold; ``n_copied`` counts the document's
     values that more of both share. Null texts are
@@ -84,17 +86,17 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
     work_root(docs.sparkSession)
     found = candidates(docs, repository, owner).checkpoint()
     frequency = ownership(found)
-    marked = found.where((F.size("base") > 0) | (F.size("other") > 0)).select("doc_id", F.explode(F.concat(
+    marked = found.where((F.size("base") > 0) | (F.size("other") > 0)).select("doc_id", "text_id", F.explode(F.concat(
         F.col("base"), F.expr("filter(other, o -> not exists(base, b -> b.start < o.end and o.start < b.end))")))
-        .alias("s"))
+        .alias("s")).distinct()
     copied = (F.col("owners") > most_owners) & (F.col("repositories") > most_repositories)
     judged = (marked.join(frequency, marked["s.value"] == frequency["value"])
-              .groupBy("doc_id").agg(
+              .groupBy("doc_id", "text_id").agg(
                   F.sort_array(F.collect_set(F.when((F.col("s.kind") == 3) & ~copied,
                                                     F.col("s")))).alias("live"),
                   F.sum(copied.cast("long")).alias("n_copied")))
-    return (found.select("doc_id", "base").join(judged, "doc_id", "left")
-            .select("doc_id", "base", F.coalesce("live", F.slice("base", 1, 0)).alias("live"),
+    return (found.select("doc_id", "text_id", "base").join(judged, ["doc_id", "text_id"], "left")
+            .select("doc_id", "text_id", "base", F.coalesce("live", F.slice("base", 1, 0)).alias("live"),
                     F.coalesce("n_copied", F.lit(0).cast("long")).alias("n_copied")))
 
 
@@ -123,9 +125,12 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
     Overlapping spans are masked once. All columns of ``docs`` keep their names
     and order; ``n_chars``, where there is one, follows the new text.
     """
-    found = find_secrets(docs).select(F.col("doc_id").alias("_id"), F.sort_array(F.concat("base", "live")).alias("_s"))
-    hit = found.where(F.size("_s") > 0)
-    joined = docs.join(hit, docs["doc_id"] == hit["_id"], "left")
+    hits = find_secrets(docs).select(
+        "doc_id", "text_id", F.sort_array(F.concat("base", "live")).alias("spans")).where(F.size("spans") > 0).distinct()
+    # The document's own columns travel inside a struct, so that none can clash.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    joined = rows.join(hits, (F.col("doc.doc_id") == F.col("doc_id"))
+                       & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_id")), "left")
 
     def masked(text: Column, spans: Column) -> Column:
         reach = F.aggregate(spans, F.array(F.lit(0)), lambda acc, s: F.concat(
@@ -136,8 +141,8 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
                     F.substring(text, F.get(r, i) + 1, s["start"] - F.get(r, i)), F.lit(mask))).otherwise(F.lit(""))), ""),
             F.substring(text, F.get(r, F.size(spans)) + 1, F.length(text))))
 
-    text = F.when(F.col("_s").isNull(), docs["text"]).otherwise(masked(docs["text"], F.col("_s")))
-    kept = [text.alias("text") if c == "text" else
-            F.when(F.col("_s").isNull(), docs[c]).otherwise(F.length(text)).cast(docs.schema[c].dataType).alias(c)
-            if c == "n_chars" else docs[c] for c in docs.columns]
-    return joined.select(*kept)
+    clean = F.col("spans").isNull()
+    own = {c: F.col("doc").getField(c) for c in docs.columns}
+    text = F.when(clean, own["text"]).otherwise(masked(own["text"], F.col("spans")))
+    changed = {"text": text, "n_chars": F.when(clean, own.get("n_chars", F.lit(0))).otherwise(F.length(text))}
+    return joined.select(*[changed.get(c, own[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

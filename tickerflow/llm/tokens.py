@@ -24,15 +24,17 @@ class TextEncoder:
 
     A byte-pair tokenizer never merges across the border between a word and the white
     space after it, so a text's ids are those of its words in order. Texts with
-    unusual white space or control characters are encoded as a whole.
+    unusual white space, control characters or special tokens are encoded as a whole.
+    With ``plain``, special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, most_words: int = 900_000):
+    def __init__(self, path: str, most_words: int = 900_000, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
         self.keeps_space = self._ids(" a") != self._ids("a")
@@ -44,7 +46,7 @@ class TextEncoder:
 
     def _split(self, text: str) -> list[str] | None:
         """The words of ``text``, with the white space before them if the tokenizer keeps it."""
-        if _ODD.search(text):
+        if _ODD.search(text) or any(token in text for token in self.special):
             return None
         if not self.keeps_space:
             return text.split()
