@@ -44,27 +44,27 @@ def size_groups(n: int, percent: int) -> list[tuple[int, int]]:
 
 
 def signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for every class of a set's shingles; linked sets that differ share at least one.
+    """One hash for every class of a set's shingles but the weakest; linked sets that differ share at least one.
 
-    ``SPARE`` more classes than needed make up for empty ones, which are left out.
-    A set with so many empty classes that this could lose a link keeps them.
+    There are more classes than needed, and as many are left out: those with the fewest shingles, which
+    unrelated texts with a common passage share most often. Both of two linked sets order the classes
+    they share in the same way, so together they leave out no more of these than one of them does.
     """
-    out = []
+    out = [np.empty(0, np.uint64)]
     for high, difference in size_groups(len(own), percent):
         if difference == 0:
             continue  # only equal sets can be linked
-        classes = difference + 1 + SPARE
+        spare = SPARE + difference // 4
+        classes = difference + 1 + spare
         dealt = ((own >> np.uint64(20)) % np.uint64(classes)).astype(np.int64)
         order = np.argsort(dealt, kind="stable")
         dealt, rows = dealt[order], own[order]
         starts = np.flatnonzero(np.diff(dealt, prepend=-1))
-        content = np.add.reduceat(mix(rows ^ np.uint64(high)), starts)
-        named = dealt[starts].astype(np.uint64)
-        if classes - len(starts) > SPARE:
-            missing = np.setdiff1d(np.arange(classes), dealt[starts]).astype(np.uint64)
-            content, named = np.append(content, np.zeros(len(missing), np.uint64)), np.append(named, missing)
-        out.append(mix(content + mix(named + np.uint64(high << 20))))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+        content = np.zeros(classes, np.uint64)
+        content[dealt[starts]] = np.add.reduceat(mix(rows ^ np.uint64(high)), starts)
+        signed = mix(content + mix(np.arange(classes, dtype=np.uint64) + np.uint64(high << 20)))
+        out.append(signed[np.lexsort((signed, np.bincount(dealt, minlength=classes)))[spare:]])
+    return np.concatenate(out)
 
 
 def profile(own: np.ndarray) -> bytes:
@@ -194,8 +194,9 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
     pivot = F.min("set_id").over(Window.partitionBy("signature"))
     near = (sketches.select("set_id", F.explode("signatures").alias("signature"))
             .select("set_id", pivot.alias("pivot")).where("set_id != pivot").distinct().checkpoint())
-    members = near.union(near.select("pivot", "pivot").distinct()).join(classes, "set_id").select(
-        F.col("pivot").alias("region"), "first_id", "n_shingles", "profile")
+    members = near.union(near.select("pivot", "pivot").distinct()).join(
+        classes.select("set_id", "first_id", "n_shingles"), "set_id").select(
+        F.col("pivot").alias("region"), "first_id", "n_shingles")
     region = ["region", "i", "j"]
 
     def by_region(rows: DataFrame) -> DataFrame:
@@ -234,7 +235,10 @@ def link_documents(docs: DataFrame, words: int = 4, percent: int = 85, most_shin
                                                      ["a", "b"])
 
     # A region is named by the members that are left, so equal ones are joined once.
-    left = by_region(members).repartition(*region).sortWithinPartitions(*region).mapInArrow(
+    # Profiles are large, so they join only here, after the blocks are known.
+    profiled = by_region(members).join(classes.select("first_id", "profile"), "first_id").select(
+        *region, "first_id", "n_shingles", "profile")
+    left = profiled.repartition(*region).sortWithinPartitions(*region).mapInArrow(
         hopeful, "region bigint, first_id bigint").distinct().checkpoint()
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
     links = (left.join(texts, "first_id").select("region", "first_id", "text")
@@ -254,6 +258,10 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of every group of near-duplicates."""
+    """``docs`` with one document, the smallest ``doc_id``, of every group of near-duplicates.
+
+    Texts without words are nobody's copies and stay. Rows that share a ``doc_id`` are one document, of
+    which all rows or none stay. An empty table stays empty.
+    """
     groups = link_documents(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(groups, docs["doc_id"] == groups["_copy"], "left_anti")
