@@ -25,6 +25,7 @@ FREQUENT, SHARED = 192, 64
 SIZE = FREQUENT + SHARED + 1  # the last class stands for places outside the text
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
+TINY = np.float32(1e-30)
 SHAPES = {"inputs": (len(AROUND), SIZE, HIDDEN), "hidden_bias": (HIDDEN,), "outputs": (HIDDEN, SIZE), "bias": (SIZE,)}
 # Above this many distinct words the join shuffles instead of sending them to every executor.
 MOST_BROADCAST = 1_000_000
@@ -73,7 +74,8 @@ def class_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
 def windows(token: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The classes around every place, without the one there."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    out = np.full((len(AROUND), len(token)), SIZE - 1)
+    token = token.astype(np.int16)  # sorts faster
+    out = np.full((len(AROUND), len(token)), SIZE - 1, np.int16)
     for row, step in zip(out, AROUND):
         here = slice(max(0, -step), len(token) - max(0, step))
         there = slice(max(0, step), len(token) + min(0, step))
@@ -82,27 +84,38 @@ def windows(token: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def forward(model: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes for every window."""
+    """Hidden values and scores of all classes for every window, none above zero."""
     hidden = np.tanh(sum(model["inputs"][k][row] for k, row in enumerate(around)) + model["hidden_bias"])
-    out = hidden @ model["outputs"] + model["bias"]
-    out -= out.max(axis=1, keepdims=True)
-    return hidden, out - np.log(np.exp(out).sum(axis=1, keepdims=True))
-
-
-def step(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray, rate: float) -> None:
-    """One gradient step on a batch of places, in place."""
-    hidden, logs = forward(model, around)
-    error = np.exp(logs)
-    error[np.arange(len(token)), token] -= 1
-    error /= len(token)
-    back = (error @ model["outputs"].T) * (1 - hidden ** 2)
-    model["outputs"] -= rate * (hidden.T @ error)
-    model["bias"] -= rate * error.sum(axis=0)
-    model["hidden_bias"] -= rate * back.sum(axis=0)
-    for k, row in enumerate(around):
-        marks = np.zeros((SIZE, len(row)), np.float32)
-        marks[row, np.arange(len(row))] = 1
-        model["inputs"][k] -= rate * (marks @ back)
+    out = hidden @ model["outputs"]
+    out += model["bias"]
+    out -= out.max()
+    return hidden, out
+
+
+def log_probabilities(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """How likely the class at every place is, given the classes around it."""
+    out = forward(model, around)[1]
+    own = out[np.arange(len(token)), token]
+    return own - np.log(np.exp(out, out=out).sum(axis=1) + TINY)
+
+
+def step(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray, rate: float, batch: int = 256) -> None:
+    """Gradient steps on some places, in place: one per ``batch`` for the outputs, one at the end for the inputs."""
+    back = np.empty((len(token), HIDDEN), np.float32)
+    for c in range(0, len(token), batch):
+        own = token[c:c + batch]
+        hidden, error = forward(model, around[:, c:c + batch])
+        np.exp(error, out=error)
+        error *= (1 / ((error.sum(axis=1, keepdims=True) + TINY) * len(own)))
+        error[np.arange(len(own)), own] -= np.float32(1 / len(own))
+        back[c:c + batch] = (error @ model["outputs"].T) * (1 - hidden ** 2)
+        model["outputs"] -= rate * (error.T @ hidden).T
+        model["bias"] -= rate * error.sum(axis=0)
+        model["hidden_bias"] -= rate * back[c:c + batch].sum(axis=0)
+    for weights, row in zip(model["inputs"], around):
+        order = np.argsort(row, kind="stable")
+        starts = np.flatnonzero(np.diff(row[order], prepend=-1))
+        weights[row[order[starts]]] -= rate * np.add.reduceat(back[order], starts)
 
 
 def new_model() -> dict[str, np.ndarray]:
@@ -129,8 +142,8 @@ def train(docs: DataFrame, frequent: np.ndarray, rounds: int = 2, rate: float =
                     token = classes(words, frequent)
                     around = windows(token, first)[:, turn::rounds]
                     token = token[turn::rounds]
-                    for c in range(0, len(token), 256):
-                        step(own, around[:, c:c + 256], token[c:c + 256], rate)
+                    for c in range(0, len(token), 4096):
+                        step(own, around[:, c:c + 4096], token[c:c + 4096], rate)
                     seen += len(token)
             if seen:
                 flat = np.concatenate([own[k].ravel() for k in SHAPES]).astype(np.float64) * seen
@@ -164,9 +177,8 @@ def score(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, model: dict[
                 words, first = word_hashes(texts[a:b])
                 token = classes(words, known)
                 around, logs = windows(token, first), np.zeros(len(token))
-                for c in range(0, len(token), 1024):
-                    own = token[c:c + 1024]
-                    logs[c:c + len(own)] = forward(net, around[:, c:c + 1024])[1][np.arange(len(own)), own]
+                for c in range(0, len(token), 256):
+                    logs[c:c + 256] = log_probabilities(net, around[:, c:c + 256], token[c:c + 256])
                 sums = np.append(0, np.cumsum(logs - log_sizes[token]))
                 rare = token >= FREQUENT
                 borders = np.append(0, np.cumsum(rare))[first].astype(np.int32)
