@@ -5,6 +5,10 @@ which names their first bucket. A bucket in which all strings lie in equal stret
 text needs no more work: every stretch but the first is a repeat. In the others, the
 strings are told apart by the buckets of the blocks that start further on, and those
 results are used again for blocks twice as long, until whole strings are compared.
+
+Buckets are refined in one task each, but for large ones, such as those of a line that many
+texts have between other lines: their strings are refined on the cluster, where every round
+groups them by their bucket and drops those that are alone in it.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,13 +110,63 @@ def repeated_starts(pieces: list[bytes]) -> list[tuple[int, int, int]]:
     return list(zip(piece[a].tolist(), start[a].tolist(), start[b].tolist()))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and its text as compressed bytes, since all texts travel to where their repeats are known."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack_text = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [pack_text((t or "").encode()) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id bigint, packed binary")
+
+
+def refine_on_cluster(pieces: DataFrame) -> DataFrame:
+    """The starts in ``pieces`` of strings that came before, as ``doc_id``, ``first`` and ``last`` (the same place).
+
+    The first round names each string by its bucket and the block at its start, each further round by its
+    last name and the next block. Strings alone under their name are done. Names are combined before
+    they are shuffled, so one that many strings share does no harm.
+    """
+    ends = sorted({*range(BLOCK, LENGTH, BLOCK), LENGTH})
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, doc_ids, firsts, texts = (batch.column(k) for k in range(4))
+            for a, b in chunks(texts.to_pylist(), 20_000):
+                own = texts.slice(a, b - a).to_pylist()
+                raw, sizes = np.frombuffer(b"".join(own), np.uint8), np.array([len(p) for p in own])
+                sums, scale = _sums(raw)
+                blocks = mix((sums[BLOCK:] - sums[:-BLOCK]) * scale[:len(raw) - BLOCK + 1])
+                counts = sizes - LENGTH + 1
+                piece = np.repeat(np.arange(len(own)), counts)
+                start = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = (np.cumsum(sizes) - sizes)[piece] + start
+                names = [blocks[at + end - BLOCK].view(np.int64) for end in ends]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(buckets.to_numpy()[a:b][piece]), pa.array(doc_ids.to_numpy()[a:b][piece]),
+                     pa.array((firsts.to_numpy()[a:b][piece] + start).astype(np.int32)),
+                     *[pa.array(n) for n in names]], ["bucket", "doc_id", "first", *[f"block{k}" for k in range(len(ends))]])
+
+    strings = pieces.mapInArrow(name, "bucket bigint, doc_id bigint, first int, " + ", ".join(
+        f"block{k} bigint" for k in range(len(ends))))
+    for k in range(len(ends)):
+        strings = strings.withColumn("bucket", F.xxhash64("bucket", f"block{k}")).drop(f"block{k}")
+        origin = F.min(F.struct("doc_id", "first"))
+        shared = strings.groupBy("bucket").agg(F.count("*").alias("n"), origin.alias("origin")).where("n > 1")
+        strings = strings.join(shared.select("bucket", "origin"), "bucket").select(*strings.columns, "origin").checkpoint()
+        repeated = strings.where(F.struct("doc_id", "first") > F.col("origin"))
+        strings = strings.drop("origin")
+    return repeated.select("doc_id", "first", F.col("first").alias("last"))
+
+
+def remove_repeats(docs: DataFrame, most_pieces: int = 10_000) -> DataFrame:
     """``doc_id``, the ``kept`` bytes of its text, and ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of LENGTH bytes that covers it also starts earlier: in a
     document with a smaller ``doc_id``, or further up in the same one. Null texts are
     empty, and shorter texts stay whole. ``doc_id`` must be unique; other columns are
-    not read.
+    not read. Buckets with more than ``most_pieces`` open pieces are refined on the cluster.
     """
     work_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -137,9 +192,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .where(F.col("whole") | (F.col("low") != F.col("high")) | F.col("periodic")).select("bucket", "doc_id", "first", "last", "whole").checkpoint())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for doc_id, text, found in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                raw = text.encode()
+                raw = unpack(text)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f["bucket"] for f in found], pa.int64()), pa.array([doc_id] * len(found), pa.int64()),
                      pa.array([f["first"] for f in found], pa.int32()),
@@ -155,20 +211,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [pa.array(doc_ids[own]), pa.array((firsts[own] + found[:, 1]).astype(np.int32)),
                  pa.array((firsts[own] + found[:, 2]).astype(np.int32))], ["doc_id", "first", "last"])
 
-    open_places = shared.where("not whole").groupBy("doc_id").agg(
-        F.collect_list(F.struct("bucket", "first", "last")).alias("found"))
-    pieces = docs.join(open_places, "doc_id").select("doc_id", "text", "found").mapInArrow(
-        cut, "bucket bigint, doc_id bigint, first int, piece binary")
-    refined = pieces.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "first").mapInArrow(
-        refine, "doc_id bigint, first int, last int")
+    opened = shared.where("not whole")
+    large = opened.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > most_pieces).select(
+        "bucket", F.lit(True).alias("large")).checkpoint()
+    texts = packed(docs)
+
+    def pieces(places: DataFrame) -> DataFrame:
+        found = places.groupBy("doc_id").agg(F.collect_list(F.struct("bucket", "first", "last")).alias("found"))
+        return texts.join(found, "doc_id").select("doc_id", "packed", "found").mapInArrow(
+            cut, "bucket bigint, doc_id bigint, first int, piece binary")
+
+    refined = (pieces(opened.join(large, "bucket", "left_anti")).repartition("bucket")
+               .sortWithinPartitions("bucket", "doc_id", "first").mapInArrow(refine, "doc_id bigint, first int, last int"))
+    if not large.isEmpty():
+        refined = refined.unionByName(refine_on_cluster(pieces(opened.join(large, "bucket", "left_semi"))))
     repeats = (shared.where("whole").select("doc_id", "first", "last").unionByName(refined)
                .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("repeats")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                raw, kept, at, spans = (text or "").encode(), [], 0, 0
+                raw, kept, at, spans = unpack(text), [], 0, 0
                 for f in found or ():
                     if f["first"] > at or not spans:
                         kept.append(raw[at:f["first"]])
@@ -182,7 +247,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  pa.array([a - len(k) for a, k in zip(n, kept)], pa.int64()), pa.array(spans, pa.int64())],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
+    return texts.join(repeats, "doc_id", "left").select("doc_id", "packed", "repeats").mapInArrow(
         remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
