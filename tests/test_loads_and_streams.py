@@ -1,6 +1,8 @@
 """Loads are idempotent and streams equal their batch counterparts across restarts."""
 
 import collections
+import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tickerflow.sinks.tables import append_new
 from tickerflow.sources.messages import decode_alerts
 from tickerflow.sources.streams import from_broker, message_stream
 from tickerflow.streaming.replay import land_messages
-from tickerflow.streaming.ticks import read_archive, start_tick_archive
+from tickerflow.streaming.ticks import read_archive, start_price_changes, start_tick_archive
 
 SMALL = "sf0.001"
 
@@ -216,3 +218,29 @@ def test_broker_records_get_the_columns_of_the_stored_tables(spark):
                                     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
     assert [tuple(r) for r in from_broker(records, TICK_MESSAGES).collect()] == [(7, None, "{}")]
     assert [tuple(r) for r in from_broker(records, ALERT_MESSAGES).collect()] == [(7, None, "k", "{}")]
+
+
+@pytest.mark.parametrize("batch_rows", [300, 5000])
+def test_price_changes_of_a_busy_ticker_equal_a_plain_pass(spark, scratch, batch_rows):
+    # Made-up ticks: nine in ten are of one ticker, and some come late or at the same time.
+    rng = random.Random(9)
+    start, ticks = dt.datetime(2024, 3, 5, 15), []
+    for seq in range(1500):
+        at = start + dt.timedelta(seconds=seq * 7 - rng.choice([0, 0, 0, 7, 900]))
+        ticks.append((seq, "BUSY" if rng.random() < 0.9 else "CALM", rng.choice([5.0, 5.001, 5.01, 6.0]), at))
+    values = [(seq, None, f'{{"stock_ticker": "{t}", "current_price": {p}, "time": "{at}+00:00"}}') for seq, t, p, at in ticks]
+    source = land_messages(spark.createDataFrame(values, TICK_MESSAGES), f"{scratch}/in", batch_rows)
+    start_price_changes(spark, source, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    seen, want = {}, set()
+    for seq, ticker, price, at in ticks:
+        newest, last = seen.get(ticker, (start - dt.timedelta(days=1), None))
+        if at >= newest:
+            if round(price, 2) != last:
+                want.add(seq)
+            seen[ticker] = at, round(price, 2)
+    assert {r.seq for r in spark.read.parquet(f"{scratch}/out").select("seq").collect()} == want
+
+
+def test_heavy_hitters_reach_their_share(spark):
+    ticks = spark.createDataFrame([(t,) for t in "a" * 60 + "b" * 30 + "c" * 10], "stock_ticker string")
+    assert {tuple(r) for r in K.heavy_hitters(ticks, 0.3).collect()} == {("a", 60.0, 0.6), ("b", 30.0, 0.3)}

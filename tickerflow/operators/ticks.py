@@ -199,10 +199,9 @@ def heavy_hitters(ticks: DataFrame, phi: float = 0.01) -> DataFrame:
     """Tickers with at least ``phi`` of all ticks, with their tick count and share.
 
     Counts are combined map-side, so each task sends one small record per ticker
-    it saw; the total is a scalar subquery. Counts are exact, which meets any
-    error allowance.
+    it saw, and the total is the sum of the tickers' counts. Counts are exact,
+    which meets any error allowance.
     """
-    total = ticks.agg(F.count("*").cast("double")).scalar()
     counts = ticks.groupBy("stock_ticker").agg(F.count("*").cast("double").alias("est_ticks"))
-    return (counts.where(F.col("est_ticks") >= F.lit(phi) * total)
-            .select("stock_ticker", "est_ticks", (F.col("est_ticks") / total).alias("share")))
+    total = F.sum("est_ticks").over(Window.partitionBy(F.lit(0)))  # one row per ticker
+    return counts.withColumn("share", F.col("est_ticks") / total).where(F.col("share") >= phi)
