@@ -41,7 +41,8 @@ def whole_object(text, members: str) -> Column:
     """
     parsed = F.from_json(F.concat(F.lit("["), col(text), F.lit(",{}]")), f"array<struct<{members}>>",
                          {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, parsed[0])
+    # A filter names the parsed text once, so it is not parsed again for its result.
+    return F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 2), 0)[0]
 
 
 def parse_threshold(price_text) -> Column:

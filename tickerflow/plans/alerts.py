@@ -11,7 +11,7 @@ from tickerflow.operators import audit as A
 from tickerflow.operators import bars as B
 from tickerflow.operators import subscriptions as S
 from tickerflow.operators import ticks as K
-from tickerflow.plans.common import table, valid_ticks
+from tickerflow.plans.common import stored_ticks, table, valid_ticks
 from tickerflow.schemas import SUBSCRIPTIONS
 from tickerflow.session import new_work_dir
 from tickerflow.sources.messages import decode_alerts
@@ -27,12 +27,13 @@ def alert_pairs(spark: SparkSession, tables_dir: str, from_time=None, to_time=No
 
     Without bounds the window is the last UTC day that has ticks.
     """
-    ticks = valid_ticks(spark, tables_dir)
     if from_time is None or to_time is None:
+        ticks = stored_ticks(spark, tables_dir)
         last_day = ticks.agg(F.date_trunc("day", F.max("time"))).scalar()
         start = F.lit(from_time).cast("timestamp") if from_time is not None else last_day
         end = F.lit(to_time).cast("timestamp") if to_time is not None else last_day + F.expr("INTERVAL 1 DAY")
     else:
+        ticks = valid_ticks(spark, tables_dir)
         start, end = F.lit(from_time).cast("timestamp"), F.lit(to_time).cast("timestamp")
     window = ticks.where((F.col("time") >= start) & (F.col("time") < end))
     return AL.alert_pairs(window, _requests(spark, tables_dir))
@@ -40,7 +41,7 @@ def alert_pairs(spark: SparkSession, tables_dir: str, from_time=None, to_time=No
 
 def first_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each active request, the first tick at or below its threshold over the whole tick table."""
-    return AL.first_alerts(valid_ticks(spark, tables_dir), _requests(spark, tables_dir))
+    return AL.first_alerts(stored_ticks(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def subscription_deactivation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions.columns import NEW_YORK, exchange_time_text
 from tickerflow.operators import quotes as Q
 from tickerflow.operators import ticks as K
-from tickerflow.plans.common import table, valid_ticks
+from tickerflow.plans.common import stored_ticks, table, valid_ticks
 from tickerflow.sinks.files import write_and_read
 from tickerflow.sources.messages import decode_ticks, decode_valid_ticks, quarantine_messages
 from tickerflow.sources.responses import quote_extract as extract_quotes
@@ -28,7 +28,7 @@ def tick_quarantine(spark: SparkSession, tables_dir: str, target: str | None = N
 
 def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker's cent-level price changes, as the quote producer publishes them."""
-    return K.price_changes(valid_ticks(spark, tables_dir))
+    return K.price_changes(stored_ticks(spark, tables_dir))
 
 
 def latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def duplicate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ticks that arrived after a newer tick of the same ticker."""
-    return K.late_ticks(valid_ticks(spark, tables_dir))
+    return K.late_ticks(stored_ticks(spark, tables_dir))
 
 
 def stale_quotes(spark: SparkSession, tables_dir: str, as_of=None, max_age_seconds: float = 3600.0) -> DataFrame:
@@ -112,7 +112,7 @@ def daily_bar_rollup(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK) -
 
 def price_change_counts(spark: SparkSession, tables_dir: str, tz: str = NEW_YORK) -> DataFrame:
     """Per ticker and day: valid ticks and published price changes."""
-    ticks = valid_ticks(spark, tables_dir)
+    ticks = stored_ticks(spark, tables_dir)
     return K.change_counts(ticks, K.price_changes(ticks), tz)
 
 
