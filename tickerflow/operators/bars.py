@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import round_half_up
@@ -172,3 +172,44 @@ def reconcile(stored: DataFrame, rolled: DataFrame) -> DataFrame:
                   round_half_up((F.col("tick_close") - F.col("stored_close")) / F.col("stored_close") * 100, 4))
     return s.join(t, BAR_KEY).select(*BAR_KEY, "stored_close", "tick_close", diff.alias("close_diff_pct"),
                                      "tick_count")
+
+
+def _finite(price: str) -> Column:
+    """The price, or null if it is NaN or infinite."""
+    return F.when(F.abs(price) < F.lit(float("inf")), F.col(price))
+
+
+def lows_ahead(bars: DataFrame, n: int) -> DataFrame:
+    """Per ticker the sorted ``ratios`` of the lowest price in the next ``n`` bars to the close before them.
+
+    Only bars that ``n`` others follow count. A ticker has one ratio per trading day at most.
+    """
+    days = Window.partitionBy("ticker").orderBy("business_day")
+    b = one_per_day(bars).select("ticker", "business_day", _finite("close_price").alias("_close"), _finite("lowest_price").alias("_low"))
+    b = b.select("ticker", "_close", F.min("_low").over(days.rowsBetween(1, n)).alias("_ahead"),
+                 F.lead(F.lit(True), n).over(days).alias("_whole"))
+    return (b.where("_whole and _close > 0 and _ahead is not null").groupBy("ticker")
+            .agg(F.array_sort(F.collect_list(F.col("_ahead") / F.col("_close"))).alias("ratios")))
+
+
+def count_up_to(values, limit) -> Column:
+    """How many of the ascending ``values`` are at most ``limit``, found by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in range(30, -1, -1)])
+
+    def step(found: Column, width: Column) -> Column:
+        # get() gives null past the end, which keeps the count where it is.
+        return F.when(F.get(values, found + width - 1) <= limit, found + width).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def threshold_odds(requests: DataFrame, closes: DataFrame, ahead: DataFrame) -> DataFrame:
+    """How often a price as far from the close as each request's threshold is now came within the next bars."""
+    last = closes.select(F.col("ticker").alias("stock_ticker"), _finite("close_price").alias("last_close")).where("last_close > 0")
+    seen = ahead.withColumnRenamed("ticker", "stock_ticker")
+    both = requests.select("_id", "stock_ticker", "threshold").join(last.join(seen, "stock_ticker", "left"), "stock_ticker")
+    hits = count_up_to(F.col("ratios"), F.col("threshold") / F.col("last_close"))
+    trials = F.when(F.col("ratios").isNull(), 0).otherwise(F.size("ratios"))
+    return (both.select("_id", "stock_ticker", "threshold", "last_close", trials.cast("bigint").alias("trials"),
+                        hits.cast("bigint").alias("hits"))
+            .withColumn("hit_share", F.try_divide("hits", "trials")))

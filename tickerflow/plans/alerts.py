@@ -9,6 +9,7 @@ from tickerflow.functions.columns import local_date
 from tickerflow.operators import alerts as AL
 from tickerflow.operators import audit as A
 from tickerflow.operators import bars as B
+from tickerflow.operators import quotes as Q
 from tickerflow.operators import subscriptions as S
 from tickerflow.operators import ticks as K
 from tickerflow.plans.common import stored_ticks, table, valid_ticks
@@ -77,6 +78,13 @@ def alert_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                              table(spark, tables_dir, "mail_deliveries"), table(spark, tables_dir, "subscriptions"))
 
 
+def alert_odds(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """How often each active request's threshold would have been reached within ``n`` trading days."""
+    bars = table(spark, tables_dir, "daily_bars")
+    requests = AL.alertable(table(spark, tables_dir, "subscriptions"))
+    return B.threshold_odds(requests, Q.last_closes(bars), B.lows_ahead(bars, n))
+
+
 def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each active request, the first stored day whose low reached its threshold."""
     bars = B.one_per_day(table(spark, tables_dir, "daily_bars"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.columns import NEW_YORK, exchange_time_text
+from tickerflow.operators import moves as M
 from tickerflow.operators import quotes as Q
 from tickerflow.operators import ticks as K
 from tickerflow.plans.common import stored_ticks, table, valid_ticks
@@ -147,3 +148,13 @@ def quote_response_ingest(spark: SparkSession, tables_dir: str, target: str | No
     path = target or new_work_dir(spark, "quote_topics")
     routed.write.mode("errorifexists").partitionBy("topic").parquet(path)
     return spark.read.schema(routed.schema).parquet(path).select(*routed.columns)
+
+
+def sharp_moves(spark: SparkSession, tables_dir: str, span_seconds: int = 3600, min_move: float = 0.01) -> DataFrame:
+    """Spells in which a price had fallen or risen by ``min_move`` or more within ``span_seconds``.
+
+    The marked ticks are stored first, since finding their spells takes two passes.
+    """
+    span = span_seconds * 1_000_000
+    marked = write_and_read(M.marked_moves(valid_ticks(spark, tables_dir), span, min_move), new_work_dir(spark, "sharp_moves"))
+    return M.move_spells(marked, span)
