@@ -15,8 +15,9 @@ from tickerflow.schemas import ALERT_MESSAGES, TICK_MESSAGES
 from tickerflow.sinks.tables import append_new
 from tickerflow.sources.messages import decode_alerts
 from tickerflow.sources.streams import from_broker, message_stream
+from tickerflow.streaming.archive import read_archive, start_tick_archive
 from tickerflow.streaming.replay import land_messages
-from tickerflow.streaming.ticks import read_archive, start_price_changes, start_tick_archive
+from tickerflow.streaming.ticks import start_price_changes
 
 SMALL = "sf0.001"
 

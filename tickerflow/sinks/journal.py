@@ -21,11 +21,14 @@ COMMITS = T.StructType([T.StructField("number", T.LongType()), T.StructField("ru
 
 
 class Journal:
-    """One run over the tables under ``root``. Runs over the same tables follow one another, never side by side."""
+    """One run over the tables under ``root``. Runs over the same tables follow one another, never side by side.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The names of its folders begin with ``label``, so that a finished run can be found again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, label: str = ""):
         self.spark, self.root = spark, root.rstrip("/")
-        self.run = uuid.uuid4().hex
+        self.run = label + uuid.uuid4().hex
         self.last: Row | None = self.commits().orderBy(F.desc("number")).limit(1).first()
 
     def commits(self) -> DataFrame:
