@@ -39,13 +39,15 @@ def fresh_changes(quotes: DataFrame, newest: DataFrame) -> tuple[DataFrame, Data
     return changes, latest
 
 
-def quote_alert_service(spark: SparkSession, tables_dir: str, target: str | None = None, tz: str = NEW_YORK) -> DataFrame:
+def quote_alert_service(spark: SparkSession, tables_dir: str, target: str | None = None, tz: str = NEW_YORK,
+                        subscriptions: DataFrame | None = None) -> DataFrame:
     """Runs the whole process over the quote responses that came since its last run; returns the alerts it fired.
 
     Under ``target`` (a new folder by default) it adds to ``ticks``, ``archive`` (JSON lines by New York
     date and ticker), ``alerts``, ``outbox`` and ``audit_log``, and writes ``subscriptions`` with all fired requests
     inactive. One commit record makes a run's rows count together (see :class:`Journal`), so a run that
-    stopped half-way is done again, and no tick, alert or mail comes twice.
+    stopped half-way is done again, and no tick, alert or mail comes twice. ``subscriptions`` are those of
+    the tables folder unless given.
     """
     journal = Journal(spark, target or new_work_dir(spark, "quote_alert_service"))
     responses = table(spark, tables_dir, "quote_responses")
@@ -63,7 +65,8 @@ def quote_alert_service(spark: SparkSession, tables_dir: str, target: str | None
     dated = ticks.withColumn("ticker", F.col("stock_ticker")).withColumn("date", local_date("time", tz))
     journal.write("archive", dated.repartition("date", "ticker"), ["date", "ticker"], **ARCHIVE_TIMES)
 
-    subscriptions = table(spark, tables_dir, "subscriptions")
+    if subscriptions is None:
+        subscriptions = table(spark, tables_dir, "subscriptions")
     earlier = journal.read("alerts", ALERT).select("_id")
     waiting = AL.alertable(subscriptions).join(earlier, "_id", "left_anti")
     fired = journal.write("alerts", AL.first_alerts(ticks, waiting).select(*AL.FIRST_ALERT_COLUMNS))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerflow.sinks.tables import read_or_empty
+from tickerflow.sinks.tables import exists, read_or_empty
 
 COMMITS = T.StructType([T.StructField("number", T.LongType()), T.StructField("run", T.StringType()),
                         T.StructField("position", T.LongType()), T.StructField("committed_at", T.TimestampType())])
@@ -53,10 +53,11 @@ class Journal:
         return rows.join(F.broadcast(self.commits().select("run")), "run", "left_semi").select(*schema.names)
 
     def read_last(self, table: str, schema: str) -> DataFrame:
-        """The rows that the last finished run wrote, for tables that each run writes in full."""
-        if self.last is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/run={self.last['run']}")
+        """The rows of the last finished run that wrote ``table``, for tables that are written in full each time."""
+        newest_first = self.commits().orderBy(F.desc("number")).toLocalIterator()
+        paths = (f"{self.root}/{table}/run={commit['run']}" for commit in newest_first)
+        path = next((p for p in paths if exists(self.spark, p)), None)
+        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
 
     def commit(self, position: int | None) -> None:
         """Make all that this run wrote visible, with one file that appears at once."""
