@@ -22,7 +22,7 @@ def message(seq, ticker, day=12):
 def archive(spark, folder, rows):
     """Take up ``rows`` as one more micro-batch of the same stream."""
     spark.createDataFrame(rows, TICK_MESSAGES).coalesce(1).write.mode("append").parquet(f"{folder}/in")
-    AR.start_tick_archive(spark, f"{folder}/in", f"{folder}/archive", f"{folder}/checkpoint").awaitTermination()
+    AR.start_mergeable_archive(spark, f"{folder}/in", f"{folder}/archive", f"{folder}/checkpoint").awaitTermination()
 
 
 def state(spark, folder):

@@ -1,4 +1,4 @@
-"""The tick archive: JSON lines by date and ticker, written by a stream and merged beside it.
+"""A tick archive that can be merged: JSON lines by date and ticker, written by a stream and merged beside it.
 
 The stream leaves a small file per date, ticker and micro-batch under ``live``. Merging writes
 whole days anew under ``merged``, with few files for each ticker. Nothing is changed in place:
@@ -28,7 +28,7 @@ STORED = "seq bigint, ticker string, current_price double, time timestamp, date
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def start_tick_archive(spark: SparkSession, source: str | MessageSource, path: str, checkpoint: str,
+def start_mergeable_archive(spark: SparkSession, source: str | MessageSource, path: str, checkpoint: str,
                        tz: str = NEW_YORK) -> StreamingQuery:
     """Archive every message's tick once. One stream at a time may write to an archive."""
     def write(batch: DataFrame, batch_id: int) -> None:
