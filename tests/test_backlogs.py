@@ -39,3 +39,11 @@ def test_long_mails_are_stored_once_in_small_row_groups(spark, scratch):
     assert sum(groups) == 3000 and max(groups) <= 200
     text = spark.read.parquet(f"{scratch}/outbox").agg(F.sum(F.length("body"))).first()[0]
     assert sum(os.path.getsize(f) for f in files) < text / 20
+
+
+def test_pairs_of_a_busy_ticker_come_from_many_tasks(spark):
+    ticks = spark.createDataFrame([(i, "T", float(i), START) for i in range(20)], TICK).coalesce(1)
+    requests = spark.createDataFrame([(str(i), "T", 9.0, None, "a", "b", "c") for i in range(200)], REQUEST)
+    pairs = AL.alert_pairs(ticks, requests).withColumn("task", F.spark_partition_id())
+    assert pairs.count() == 2000 and pairs.select("_id", "seq").distinct().count() == 2000
+    assert pairs.select("task").distinct().count() > 2
