@@ -47,3 +47,18 @@ def test_pairs_of_a_busy_ticker_come_from_many_tasks(spark):
     pairs = AL.alert_pairs(ticks, requests).withColumn("task", F.spark_partition_id())
     assert pairs.count() == 2000 and pairs.select("_id", "seq").distinct().count() == 2000
     assert pairs.select("task").distinct().count() > 2
+
+
+def test_first_matches_of_requests_registered_meanwhile_equal_a_plain_search(spark):
+    # Made-up ticks, some of which come hours late.
+    rng = random.Random(4)
+    ticks = [(s, "T", float(rng.randint(10, 60)), START + dt.timedelta(seconds=s * 40 - rng.choice([0, 0, 50, 9000]))) for s in range(600)]
+    requests = [(str(i), "T", float(rng.randint(8, 30)), rng.choice([None, START + dt.timedelta(seconds=rng.randint(-12000, 26000))]), "a", "b", "c")
+                for i in range(300)]
+    want = {}
+    for i, _, threshold, since, *_ in requests:
+        hits = [s for s, _, price, at in ticks if price <= threshold and (since is None or at >= since)]
+        if hits:
+            want[i] = min(hits)
+    found = first_matches(spark.createDataFrame(ticks, TICK), spark.createDataFrame(requests, REQUEST))
+    assert {r._id: r.seq for r in found.collect()} == want
