@@ -62,3 +62,16 @@ def test_first_matches_of_requests_registered_meanwhile_equal_a_plain_search(spa
             want[i] = min(hits)
     found = first_matches(spark.createDataFrame(ticks, TICK), spark.createDataFrame(requests, REQUEST))
     assert {r._id: r.seq for r in found.collect()} == want
+
+
+def test_a_backlog_takes_a_bounded_number_of_micro_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_ROWS", 10)
+    # Made-up messages; the last one is older than the one before.
+    values = [(i, None, f'{{"stock_ticker": "T", "current_price": {i}, "time": "{START + dt.timedelta(seconds=min(i, 1996 - i))}+00:00"}}')
+              for i in range(1000)]
+    source = replay.land_messages(spark.createDataFrame(values, TICK_MESSAGES), f"{scratch}/in")
+    closes = spark.createDataFrame([("T", 100.0, START.date())], "ticker string, close_price double, business_day date")
+    start_quote_board(spark, source, closes, f"{scratch}/board", f"{scratch}/checkpoint").awaitTermination()
+    assert 2 <= len(glob.glob(f"{scratch}/board/batch_id=*")) <= replay.BATCHES + 1
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+    assert [r.current_price for r in read_board(spark, f"{scratch}/board").collect()] == [998.0]
