@@ -34,9 +34,10 @@ def send_digests(service: Journal, subscriptions: DataFrame, stored: DataFrame,
     now = F.lit(f"{run_date} {NEWS_TIME}+00:00").cast("timestamp")
     fired = service.read("alerts", ALERT).where(F.col("time") < now).select("_id")
     readers = subscriptions.where(F.col("registered_at").isNull() | (F.col("registered_at") < now)).join(fired, "_id", "left_anti")
-    digests = N.digest_messages(N.news_subscribers(readers), stored, run_date)
+    digests = N.digest_headers(N.news_subscribers(readers), stored, run_date).checkpoint(eager=True)
     sent = service.read("outbox", "message_id string")
-    new = service.write("outbox", digests.join(sent, "message_id", "left_anti"))
+    unsent = N.side_by_side(digests.join(sent, "message_id", "left_anti")).checkpoint(eager=True)
+    new = service.write("outbox", N.with_bodies(unsent, stored, run_date), **N.MAIL_FILES)
     if not new.isEmpty():
         service.write("audit_log", A.event(new, now, "INFO", A.EMAIL_TOPIC, "stock_ticker", F.col("message")))
         service.commit(service.last["position"])
