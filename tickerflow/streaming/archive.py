@@ -49,12 +49,14 @@ def start_mergeable_archive(spark: SparkSession, source: str | MessageSource, pa
 
 
 def _load(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    """The stored lines of some folders under ``root``, each with the name of its file."""
+    """The stored lines of some folders under ``root``, each with the name and size of its file."""
     schema = T._parse_datatype_string(STORED)
     if not folders:
-        return spark.createDataFrame([], schema).withColumn("file", F.lit(None).cast("string"))
+        return spark.createDataFrame([], schema).withColumns({
+            "file": F.lit(None).cast("string"), "bytes": F.lit(None).cast("bigint")})
     lines = spark.read.schema(schema).option("basePath", root).option("timestampFormat", ARCHIVE_TIME_FORMAT)
-    return lines.json([f"{root}/{f}" for f in folders]).select(*schema.names, F.col("_metadata.file_name").alias("file"))
+    return lines.json([f"{root}/{f}" for f in folders]).select(
+        *schema.names, F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes"))
 
 
 def _merged_days(merged: Journal) -> DataFrame:
@@ -95,10 +97,11 @@ def merge_archive(spark: SparkSession, path: str, file_size: int = 128 << 20) ->
         return
     days = merged.write("days", new.select("date", F.lit(merged.run).alias("writer")).distinct())
     touched = F.broadcast(days.select(F.col("date").alias("_day")))
-    ticks = old.join(touched, F.col("date").eqNullSafe(F.col("_day")), "left_semi").unionByName(new).drop("file")
+    stored = old.join(touched, F.col("date").eqNullSafe(F.col("_day")), "left_semi").unionByName(new)
+    ticks = stored.drop("file", "bytes")
 
-    line = F.to_json(F.struct("seq", "ticker", "current_price", "time"), {"timestampFormat": ARCHIVE_TIME_FORMAT})
-    sizes = (ticks.groupBy(*FOLDERS).agg(F.sum(F.octet_length(line) + 1).alias("_bytes"))
+    # The files' own sizes tell how much a folder holds, so its lines are parsed only once.
+    sizes = (stored.select(*FOLDERS, "file", "bytes").distinct().groupBy(*FOLDERS).agg(F.sum("bytes").alias("_bytes"))
              .select(F.col("date").alias("_d"), F.col("stock_ticker").alias("_t"), F.ceil(F.col("_bytes") / file_size).alias("_files"))
              .where("_files > 1"))
     large = F.col("date").eqNullSafe(F.col("_d")) & F.col("stock_ticker").eqNullSafe(F.col("_t"))
