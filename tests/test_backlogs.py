@@ -75,3 +75,8 @@ def test_a_backlog_takes_a_bounded_number_of_micro_batches(spark, scratch, monke
     assert 2 <= len(glob.glob(f"{scratch}/board/batch_id=*")) <= replay.BATCHES + 1
     assert not os.path.exists(f"{scratch}/checkpoint/state")
     assert [r.current_price for r in read_board(spark, f"{scratch}/board").collect()] == [998.0]
+
+
+def test_false_alarms_parse_the_messages_once(spark):
+    found = alerts.false_alarms(spark, data_dir("sf0.001"))
+    assert not [f for f in found.inputFiles() if "tick_messages" in f]

@@ -69,7 +69,8 @@ def alert_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def false_alarms(spark: SparkSession, tables_dir: str, max_drop: float = 0.2) -> DataFrame:
     """Fired alerts set off by a single price far below the quotes around it."""
-    return AL.false_alarms(first_alerts(spark, tables_dir), valid_ticks(spark, tables_dir), max_drop)
+    ticks = stored_ticks(spark, tables_dir)
+    return AL.false_alarms(AL.first_alerts(ticks, _requests(spark, tables_dir)), ticks, max_drop)
 
 
 def alert_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
