@@ -49,6 +49,19 @@ def test_pairs_of_a_busy_ticker_come_from_many_tasks(spark):
     assert pairs.select("task").distinct().count() > 2
 
 
+def test_published_matches_are_put_together_from_texts_rendered_once(spark):
+    # Made-up ticks and requests; a missing name is left out of the message.
+    ticks = spark.createDataFrame([(i, "T", i + 0.5, START) for i in range(20)], TICK)
+    requests = spark.createDataFrame([(str(i), "T", 9.0, None, None if i % 2 else 'a"n', "b", "c") for i in range(30)], REQUEST)
+    messages = AL.match_messages(ticks, requests, "yyyy-MM-dd'T'HH:mm:ssXXX")
+    pairs = AL.alert_pairs(ticks, requests)
+    want = pairs.select("_id", "seq", F.to_json(F.struct(*pairs.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"})).collect()
+    assert len(want) == 270
+    assert sorted((r.key, r.seq, r.value) for r in messages.collect()) == sorted(map(tuple, want))
+    above_join = messages._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "concat" in above_join and "Json" not in above_join
+
+
 def test_first_matches_of_requests_registered_meanwhile_equal_a_plain_search(spark):
     # Made-up ticks, some of which come hours late.
     rng = random.Random(4)
