@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tickerflow.operators import alerts as AL
 from tickerflow.operators import news as N
-from tickerflow.plans import alerts
+from tickerflow.plans import alerts, streams
 from tickerflow.plans.news import append_digests
 from tickerflow.schemas import TICK_MESSAGES
 from tickerflow.streaming import replay
@@ -90,6 +90,16 @@ def test_a_backlog_takes_a_bounded_number_of_micro_batches(spark, scratch, monke
     assert [r.current_price for r in read_board(spark, f"{scratch}/board").collect()] == [998.0]
 
 
+def test_a_backlog_adds_few_files_to_each_archive_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_ROWS", 10)
+    # Made-up messages of one ticker and day.
+    values = [(i, None, f'{{"stock_ticker": "T", "current_price": {i}, "time": "{START + dt.timedelta(seconds=i)}+00:00"}}') for i in range(400)]
+    spark.createDataFrame(values, TICK_MESSAGES).write.parquet(f"{scratch}/tick_messages.parquet")
+    archive = streams.tick_archive_stream(spark, scratch)
+    assert sorted(r.seq for r in archive.collect()) == list(range(400))
+    assert 2 <= len(archive.inputFiles()) <= streams.ARCHIVE_BATCHES + 1
+
+
 def test_false_alarms_parse_the_messages_once(spark):
     found = alerts.false_alarms(spark, data_dir("sf0.001"))
     assert not [f for f in found.inputFiles() if "tick_messages" in f]
