@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tickerflow.llm import chat, decontaminate, language, likelihood, near, packing, quality, repeats, secrets
 from tickerflow.llm import token_files
+from tickerflow.llm.hashing import KEPT_POWERS, word_hashes
 from tickerflow.llm.tokens import TextEncoder, tokenizer_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,6 +204,26 @@ def test_rare_words_are_told_apart(spark):
     assert got[1].log_likelihood - got[9].log_likelihood == pytest.approx(np.log(8))
 
 
+def test_words_looked_up_in_tasks_score_like_joined_ones(spark, monkeypatch):
+    # Made-up words: the first ones are frequent, the others rare to a different degree.
+    texts = [(i, " ".join(f"w{j}" for j in range(0, 600, 1 + i % 7))) for i in range(40)] + [(40, None), (41, "")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    counts = likelihood.word_counts(docs)
+    frequent, model = likelihood.frequent_words(counts), likelihood.new_model()
+    scores = []
+    for most in (0, 100, 30_000):
+        monkeypatch.setattr(likelihood, "COMMON", most)
+        assert len(likelihood.common_words(counts)[0]) == min(most, 600)
+        scores.append([r.log_likelihood for r in likelihood.score(docs, counts, frequent, model).orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
+def test_words_of_very_long_texts_hash_like_those_of_short_ones():
+    text = b"some words " * (KEPT_POWERS // 10)
+    assert len(text) > KEPT_POWERS
+    assert set(word_hashes([text])[0].tolist()) == set(word_hashes([b"some words"])[0].tolist())
+
+
 def test_every_place_is_trained_on(spark):
     text = " ".join(f"w{i}" for i in range(16))
     docs = spark.createDataFrame([(i, text) for i in range(100)], "doc_id long, text string")

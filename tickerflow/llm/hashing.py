@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+KEPT_POWERS = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -17,7 +20,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+@lru_cache(2)
+def _first_powers(base: np.uint64) -> np.ndarray:
+    return _powers(base, KEPT_POWERS)
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on; not to be written to."""
+    return _first_powers(base)[:n] if n <= KEPT_POWERS else _powers(base, n)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     if n:
         out[0] = 1

@@ -27,6 +27,8 @@ AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
 TINY = np.float32(1e-30)
 SHAPES = {"inputs": (len(AROUND), SIZE, HIDDEN), "hidden_bias": (HIDDEN,), "outputs": (HIDDEN, SIZE), "bias": (SIZE,)}
+# This many of the most frequent words are looked up in the tasks; only the others are joined with their counts.
+COMMON = 30_000
 # Above this many distinct words the join shuffles instead of sending them to every executor.
 MOST_BROADCAST = 1_000_000
 
@@ -61,6 +63,14 @@ def classes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return out
 
 
+def common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the COMMON most frequent words, sorted, and the logarithms of their counts."""
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.log(top["n"].to_numpy(np.float64))[order]
+
+
 def class_sizes(counts: DataFrame, frequent: np.ndarray) -> np.ndarray:
     """How many places of the corpus each class has, with one more for a word not seen yet; 1 for frequent words."""
     rare = counts.where(~F.col("word").isin(frequent.view(np.int64).tolist()))
@@ -83,28 +93,35 @@ def windows(token: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def forward(model: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and scores of all classes for every window, none above zero."""
+def forward(model: dict[str, np.ndarray], around: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden values and scores of all classes for every window, none above zero.
+
+    The scores are written to ``room``, which has a row for each window or more: new memory for every call costs
+    more than the sums.
+    """
     hidden = np.tanh(sum(model["inputs"][k][row] for k, row in enumerate(around)) + model["hidden_bias"])
-    out = hidden @ model["outputs"]
+    out = np.matmul(hidden, model["outputs"], out=room[:len(hidden)])
     out += model["bias"]
     out -= out.max()
     return hidden, out
 
 
-def log_probabilities(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray) -> np.ndarray:
+def log_probabilities(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray, batch: int = 256) -> np.ndarray:
     """How likely the class at every place is, given the classes around it."""
-    out = forward(model, around)[1]
-    own = out[np.arange(len(token)), token]
-    return own - np.log(np.exp(out, out=out).sum(axis=1) + TINY)
+    logs, room = np.zeros(len(token)), np.empty((batch, SIZE), np.float32)
+    for c in range(0, len(token), batch):
+        out = forward(model, around[:, c:c + batch], room)[1]
+        own = out[np.arange(len(out)), token[c:c + batch]]
+        logs[c:c + batch] = own - np.log(np.exp(out, out=out).sum(axis=1) + TINY)
+    return logs
 
 
 def step(model: dict[str, np.ndarray], around: np.ndarray, token: np.ndarray, rate: float, batch: int = 256) -> None:
     """Gradient steps on some places, in place: one per ``batch`` for the outputs, one at the end for the inputs."""
-    back = np.empty((len(token), HIDDEN), np.float32)
+    back, room = np.empty((len(token), HIDDEN), np.float32), np.empty((batch, SIZE), np.float32)
     for c in range(0, len(token), batch):
         own = token[c:c + batch]
-        hidden, error = forward(model, around[:, c:c + batch])
+        hidden, error = forward(model, around[:, c:c + batch], room)
         np.exp(error, out=error)
         error *= (1 / ((error.sum(axis=1, keepdims=True) + TINY) * len(own)))
         error[np.arange(len(own)), own] -= np.float32(1 / len(own))
@@ -167,20 +184,24 @@ def score(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, model: dict[
     a word that is missing there counts as the one unseen word of its class. A text without
     words has the sum 0 and a null mean; equal texts score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, model, np.log(class_sizes(counts, frequent))))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (frequent, model, np.log(class_sizes(counts, frequent)), *common_words(counts)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, net, log_sizes = shared.value
+        known, net, log_sizes, common, log_counts = shared.value
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(2).to_pylist()]
             for a, b in chunks(texts):
                 words, first = word_hashes(texts[a:b])
                 token = classes(words, known)
-                around, logs = windows(token, first), np.zeros(len(token))
-                for c in range(0, len(token), 256):
-                    logs[c:c + 256] = log_probabilities(net, around[:, c:c + 256], token[c:c + 256])
-                sums = np.append(0, np.cumsum(logs - log_sizes[token]))
+                logs = log_probabilities(net, windows(token, first), token) - log_sizes[token]
                 rare = token >= FREQUENT
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+                    found = rare & (common[at] == words)
+                    logs[found] += log_counts[at[found]]
+                    rare &= ~found
+                sums = np.append(0, np.cumsum(logs))
                 borders = np.append(0, np.cumsum(rare))[first].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(np.diff(first), pa.int64()),
