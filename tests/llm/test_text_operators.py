@@ -104,6 +104,20 @@ def test_encoder_equals_the_tokenizer(texts, name):
     assert len(plain) > 4
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_takes_letters_and_marks_apart(name):
+    encoder, fresh = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    rng = random.Random(5)
+    letters = " .,;:!?'*#abcXYZéñß中1ǅİſK\n-\u0301\u0307\u0345\u02b0tsmdжЯйΣςσѓ"
+    given = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(5000)]
+    for text, ids in zip(given, encoder.encode(given)):
+        assert np.frombuffer(ids, "<u4").tolist() == fresh.encode(text, add_special_tokens=False).ids, text
+    encoder.encode(["a house, a garden."])
+    want = fresh.encode("a garden, a house.", add_special_tokens=False).ids
+    encoder.tokenizer = encoder.model = None  # everything in the next text is known by now
+    assert np.frombuffer(encoder.encode(["a garden, a house."])[0], "<u4").tolist() == want
+
+
 def test_repeated_documents_stay_apart_in_token_tables(spark, scratch):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (2, None)], "doc_id long, text string")
     stored = token_files.write_tokens(docs, f"{scratch}/tokens", tokenizer_path("word_bpe_49k.json"))
