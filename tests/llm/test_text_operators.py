@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -92,6 +94,20 @@ def test_repeated_bytes_are_removed(docs, texts, most_pieces):
             bytes(b for b, g in zip(raw, gone) if not g), sum(gone), spans), i
 
 
+def test_small_buckets_are_compared_in_little_memory():
+    rng = np.random.default_rng(1)
+    own = [rng.bytes(150) for _ in range(10_000)]
+    own[1::4] = own[::4]
+    table = pa.table({"bucket": np.arange(10_000) // 2, "doc_id": np.arange(10_000), "first": np.zeros(10_000, np.int32),
+                      "piece": pa.array(own, pa.binary())})
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeats.refined_buckets(table, np.arange(0, 10_001, 2)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [{"doc_id": i, "first": 0, "last": 50} for i in range(1, 10_000, 4)]
+    assert peak < 40e6
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_the_tokenizer(texts, name):
     encoder, fresh = TextEncoder(tokenizer_path(name), most_words=200), Tokenizer.from_file(tokenizer_path(name))

@@ -8,6 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 
+def smaller(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, so that fewer texts are unpacked at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups with the groups' borders, from rows sorted by their first ``keys`` columns.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerflow.llm.columns import read_documents
-from tickerflow.llm.groups import whole_groups
+from tickerflow.llm.groups import smaller, whole_groups
 from tickerflow.llm.hashing import _BASE, _INVERSE, mix, powers
 from tickerflow.llm.tokens import chunks
 from tickerflow.session import work_root
@@ -110,11 +110,29 @@ def repeated_starts(pieces: list[bytes]) -> list[tuple[int, int, int]]:
     return list(zip(piece[a].tolist(), start[a].tolist(), start[b].tolist()))
 
 
+def refined_buckets(table: pa.Table, borders: np.ndarray, most_bytes: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """The repeated starts in a table of whole buckets, which lie between ``borders``.
+
+    The arrays for a piece take many times its length, so only buckets of about ``most_bytes`` are compared at once.
+    """
+    doc_ids, firsts = table.column("doc_id").to_numpy(), table.column("first").to_numpy()
+    pieces = table.column("piece").to_pylist()
+    sizes = np.cumsum([len(p) for p in pieces])[borders[1:] - 1]
+    a = 0
+    for b in borders[1:][np.diff(sizes // most_bytes, append=-1) != 0].tolist():
+        found = np.array(repeated_starts(pieces[a:b]), np.int64).reshape(-1, 3)
+        own = found[:, 0] + a
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids[own]), pa.array((firsts[own] + found[:, 1]).astype(np.int32)),
+             pa.array((firsts[own] + found[:, 2]).astype(np.int32))], ["doc_id", "first", "last"])
+        a = b
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and its text as compressed bytes, since all texts travel to where their repeats are known."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack_text = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in smaller(batches):
             texts = [pack_text((t or "").encode()) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
@@ -172,7 +190,7 @@ def remove_repeats(docs: DataFrame, most_pieces: int = 10_000) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             doc_ids = batch.column(0).to_numpy()
             texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
             for a, b in chunks(texts):
@@ -203,13 +221,8 @@ def remove_repeats(docs: DataFrame, most_pieces: int = 10_000) -> DataFrame:
                     ["bucket", "doc_id", "first", "piece"])
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, 1):
-            doc_ids, firsts = table.column("doc_id").to_numpy(), table.column("first").to_numpy()
-            found = np.array(repeated_starts(table.column("piece").to_pylist()), np.int64).reshape(-1, 3)
-            own = found[:, 0]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[own]), pa.array((firsts[own] + found[:, 1]).astype(np.int32)),
-                 pa.array((firsts[own] + found[:, 2]).astype(np.int32))], ["doc_id", "first", "last"])
+        for table, borders in whole_groups(batches, 1):
+            yield from refined_buckets(table, borders)
 
     opened = shared.where("not whole")
     large = opened.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > most_pieces).select(
@@ -230,7 +243,7 @@ def remove_repeats(docs: DataFrame, most_pieces: int = 10_000) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in smaller(batches):
             rows = []
             for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 raw, kept, at, spans = unpack(text), [], 0, 0
